@@ -1,0 +1,11 @@
+from geotwin.plans import accounts
+from geotwin.plans.sql import load
+
+from tests.oracle import assert_same, duck
+
+KEY = ["account_id", "geography_a", "geography_b"]
+
+
+def test_account_pair_scores_match_sql(spark, sf01):
+    got = accounts.account_pair_scores(spark, sf01)
+    assert_same(got, duck(sf01, load("account_pair_scores")), KEY)
