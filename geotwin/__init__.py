@@ -17,6 +17,7 @@ plans       end-to-end jobs over the lead, account and upload tables
 streaming   Structured Streaming versions of the incremental jobs
 """
 
+from geotwin import _shipping
 from geotwin.operators.panel import (
     bind_panel,
     distinct_geos,
@@ -38,6 +39,7 @@ from geotwin.operators.distances import level_distance, pair_distances, trend_di
 from geotwin.operators.scores import level_score, pair_scores, parallelism_score, standardize
 
 __all__ = [
+    "_shipping",
     "align_pairs",
     "bind_panel",
     "distinct_geos",
