@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -20,12 +21,14 @@ def duck(source_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is np.ma.masked:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
     if v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
     try:
         if pd.isna(v):
             return None
@@ -59,8 +62,8 @@ def assert_same(spark_df, expected: pd.DataFrame, key, tol: float = 1e-6) -> Non
             elif isinstance(a, float) or isinstance(b, float):
                 if not math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol):
                     bad.append((k, name, a, b))
-            elif hasattr(a, "tolist") or hasattr(b, "tolist"):
-                if list(a) != list(b):
+            elif isinstance(a, (list, tuple, np.ndarray)) or isinstance(b, (list, tuple, np.ndarray)):
+                if [_norm(x) for x in list(a)] != [_norm(x) for x in list(b)]:
                     bad.append((k, name, a, b))
             elif a != b:
                 bad.append((k, name, a, b))
