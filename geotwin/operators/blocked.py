@@ -4,8 +4,8 @@ The join plan of :mod:`geotwin.operators.distances` materialises one row per
 pair and period before aggregating, which is fine for tens of series per
 panel but not for the tens of thousands of pooled groups a panel of a few
 dozen geographies yields.  Here every series of a panel is one row holding
-its differences on the panel's period axis (NaN where the series has no
-row), the series are hashed into blocks, and each tile of two blocks is one
+its differences at the periods where it has rows, the series are hashed
+into blocks, and each tile of two blocks is one
 group handled by a small Arrow/NumPy kernel.  The shuffle carries
 ``series x blocks`` rows instead of ``pairs x periods``, and a tile's work is
 bounded by the tile size whatever the size of the panel.
@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,25 @@ TILE = 384
 _CHUNK = 48
 
 
+def _dense(table: pa.Table) -> np.ndarray:
+    """The series of a table as rows of a matrix on the period axis, NaN where absent.
+
+    Series arrive compacted as ``n`` (axis length), ``idx`` (positions) and
+    ``d`` (values there) and are scattered here in one vectorised step.
+    """
+    rows = table.num_rows
+    if rows == 0:
+        return np.zeros((0, 0))
+    width = int(pc.max(table.column("n")).as_py())
+    idx = table.column("idx").combine_chunks()
+    pos = idx.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    vals = table.column("d").combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    lengths = pc.list_value_length(idx).to_numpy(zero_copy_only=False).astype(np.int64)
+    out = np.full((rows, width), np.nan)
+    out[np.repeat(np.arange(rows), lengths), pos] = vals
+    return out
+
+
 def _matrix(table: pa.Table, col: str) -> np.ndarray:
     arr = table.column(col).combine_chunks()
     n = len(arr)
@@ -46,7 +66,7 @@ def _matrix(table: pa.Table, col: str) -> np.ndarray:
 
 def _distances(left: pa.Table, right: pa.Table, disjoint: bool):
     """Trend distances of every left x right pair, and which pairs count."""
-    a, b = _matrix(left, "vec"), _matrix(right, "vec")
+    a, b = _dense(left), _dense(right)
     ma, mb = ~np.isnan(a), ~np.isnan(b)
     a0, b0 = np.where(ma, a, 0.0), np.where(mb, b, 0.0)
     fa, fb = ma.astype(np.float64), mb.astype(np.float64)
@@ -129,6 +149,11 @@ def _pairs_kernel(keys: Keys, disjoint: bool):
     return kernel
 
 
+def _join_on(df: DataFrame, small: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
+    """Join a per-panel table on the panel keys (a one-row broadcast when there are none)."""
+    return df.join(small, list(keys), how) if keys else df.crossJoin(F.broadcast(small))
+
+
 def _tiles(items: DataFrame, keys: Keys, tile: int) -> DataFrame:
     """Replicate every item to the tiles of its block, once as left and once as right side.
 
@@ -137,7 +162,7 @@ def _tiles(items: DataFrame, keys: Keys, tile: int) -> DataFrame:
     """
     counts = items.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     nblocks = F.greatest(F.ceil(F.col("_n") / F.lit(tile)), F.lit(1)).cast("int")
-    sized = items.join(counts, list(keys)).withColumn("_b", F.pmod(F.xxhash64("sid"), nblocks).cast("int"))
+    sized = _join_on(items, counts, keys).withColumn("_b", F.pmod(F.xxhash64("sid"), nblocks).cast("int"))
     others = F.explode(F.sequence(F.lit(0), nblocks - 1))
     left = sized.select("*", F.lit(0).alias("_side"), F.col("_b").alias("_bi"), others.alias("_bj"))
     right = sized.select("*", F.lit(1).alias("_side"), others.alias("_bi"), F.col("_b").alias("_bj"))
@@ -150,14 +175,15 @@ def blocked_trend_scores(
     """Trend distance and score of every ordered pair of different series per panel.
 
     ``items`` has ``*keys, sid`` (a bigint unique within a panel),
-    ``label`` (string), ``vec`` (array<double> of differences on the panel's
-    period axis, NaN where absent) and, with ``disjoint``, ``members``
+    ``label`` (string), the differences on the panel's period axis as ``n``
+    (axis length), ``idx`` (array<int> of positions) and ``d``
+    (array<double> of changes there), and, with ``disjoint``, ``members``
     (array<bigint>): pairs sharing a member are then left out, of the
     scores' statistics too.  Returns ``*keys, label_a, label_b,
     trend_distance, score``; the distance is NULL when no period is shared.
     """
     keys = list(keys)
-    cols = [*keys, "sid", "label", "vec"] + (["members"] if disjoint else [])
+    cols = [*keys, "sid", "label", "n", "idx", "d"] + (["members"] if disjoint else [])
     items = items.select(*cols)
     key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in items.schema.fields if f.name in keys)
     group_cols = [*keys, "_bi", "_bj"]
@@ -171,12 +197,12 @@ def blocked_trend_scores(
         F.sum("n").alias("_n"), (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("_mean")
     )
     stats = (
-        moments.join(tot, keys)
+        _join_on(moments, tot, keys)
         .groupBy(*keys, "_n", "_mean")
         .agg(F.sum(F.col("m2") + F.col("n") * (F.col("mean") - F.col("_mean")) ** 2).alias("_m2"))
         .select(*keys, "_mean", F.when(F.col("_n") > 1, F.sqrt(F.col("_m2") / (F.col("_n") - 1))).alias("_sd"))
     )
-    tiles = _tiles(items.join(stats, keys, "left"), keys, tile)
+    tiles = _tiles(_join_on(items, stats, keys, "left"), keys, tile)
     return (
         tiles.groupBy(*group_cols)
         .applyInArrow(
@@ -184,3 +210,56 @@ def blocked_trend_scores(
             f"{key_schema}, label_a string, label_b string, trend_distance double, score double",
         )
     )
+
+
+def _top_k_kernel(keys: Keys, k: int):
+    def kernel(tile: pa.Table) -> pa.Table:
+        left, right = _split(tile)
+        names = [*keys, "sid_a", "sid_b", "trend_distance"]
+        if left.num_rows == 0 or right.num_rows == 0:
+            empty = [left.column(c).slice(0, 0) for c in keys]
+            empty += [pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64())]
+            return pa.Table.from_arrays(empty, names=names)
+        dist, valid, has = _distances(left, right, False)
+        idb = right.column("sid").to_numpy()
+        rank_key = np.where(has, dist, np.inf)
+        rank_key = np.where(valid, rank_key, np.nan)
+        partner = np.broadcast_to(idb[None, :], dist.shape)
+        order = np.lexsort((partner, np.isnan(rank_key), rank_key), axis=1)
+        n_valid = valid.sum(axis=1)
+        take = np.minimum(n_valid, k)
+        rows = np.repeat(np.arange(dist.shape[0]), take)
+        cols = np.concatenate([order[i, : take[i]] for i in range(dist.shape[0])]) if rows.size else np.zeros(0, dtype=np.int64)
+        d = dist[rows, cols]
+        ok = has[rows, cols]
+        out = _key_columns(left, keys, len(rows))
+        out += [
+            left.column("sid").combine_chunks().take(pa.array(rows)),
+            pa.array(idb[cols]),
+            pa.array(d, mask=~ok),
+        ]
+        return pa.Table.from_arrays(out, names=names)
+
+    return kernel
+
+
+def blocked_trend_top_k(items: DataFrame, keys: Keys, k: int, tile: int = TILE) -> DataFrame:
+    """Each series' k partners in its panel with the smallest trend distance.
+
+    ``items`` has ``*keys, sid`` (a bigint unique within a panel) and the
+    compacted differences ``n``, ``idx``, ``d`` (see :func:`blocked_trend_scores`).
+    Every tile keeps the best k partners of each of its left-side series
+    (ties to the smaller partner id, pairs sharing no period last), and the
+    union over a series' tiles holds its overall best k, so the result is
+    exact.  Returns ``*keys, sid_a, sid_b, trend_distance`` with up to
+    ``k * blocks`` candidates per series, for a final top-k.
+    """
+    keys = list(keys)
+    items = items.select(*keys, "sid", "n", "idx", "d")
+    key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in items.schema.fields if f.name in keys)
+    prefix = f"{key_schema}, " if key_schema else ""
+    return (
+        _tiles(items, keys, tile)
+        .groupBy(*keys, "_bi", "_bj")
+        .applyInArrow(_top_k_kernel(keys, k), f"{prefix}sid_a long, sid_b long, trend_distance double")
+    )

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotwin.operators.arrays import difference_points
+from geotwin.operators.blocked import blocked_trend_top_k
 from geotwin.operators.distances import GA, GB, pair_distances
 from geotwin.operators.panel import bind_panel
 from geotwin.operators.ranking import top_k_by
@@ -32,23 +34,45 @@ def market_pair_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return pair_scores(panel, digits=SCORE_DIGITS)
 
 
+# Above this many entities in one panel the blocked plan replaces the self-join.
+BLOCKED_FROM = 2_000
+
+
 def best_controls(
-    panel: DataFrame, entity: str, keys: list[str], k: int, partner: str
+    panel: DataFrame, entity: str, keys: list[str], k: int, partner: str, strategy: str = "auto"
 ) -> DataFrame:
     """The k partners of each entity with the smallest trend distance.
 
-    ``panel`` has ``*keys, week, <entity>, leads``; partners come from the
-    same ``keys`` group.  Ties go to the smaller partner id.
+    ``panel`` has ``*keys, week, <entity>, leads`` with a bigint entity id;
+    partners come from the same ``keys`` group, and ties go to the smaller
+    partner id.  ``strategy="blocked"`` scores tiles of entities with the
+    blocked kernel and keeps k candidates per tile, so a large market costs
+    ``entities x blocks`` shuffled rows; ``"join"`` runs the all-pairs
+    self-join, which shuffles ``pairs x weeks`` rows; ``"auto"`` picks the
+    join while the largest panel has at most ``BLOCKED_FROM`` entities.
     """
     p = bind_panel(panel, "week", entity, "leads", keys=keys)
-    d = pair_distances(p, keys, ordered=True)
-    d = d.select(
-        *keys,
-        F.col(GA).cast("long").alias(entity),
-        F.col(GB).cast("long").alias(partner),
-        "trend_distance",
-    )
-    top = top_k_by(d, [entity], [F.col("trend_distance").asc_nulls_last(), F.col(partner)], k, salt_col=partner)
+    if strategy == "auto":
+        sizes = p.groupBy(*keys).agg(F.count_distinct("geography").alias("_n"))
+        largest = sizes.agg(F.max("_n")).first()[0] or 0
+        strategy = "join" if largest <= BLOCKED_FROM else "blocked"
+    order = [F.col("trend_distance").asc_nulls_last(), F.col(partner)]
+    if strategy == "blocked":
+        vectors = difference_points(p, keys).select(*keys, F.col("geography").cast("long").alias("sid"), "n", "idx", "d")
+        d = blocked_trend_top_k(vectors, keys, k).select(
+            *keys, F.col("sid_a").alias(entity), F.col("sid_b").alias(partner), "trend_distance"
+        )
+        top = top_k_by(d, [entity], order, k)
+    elif strategy == "join":
+        d = pair_distances(p, keys, ordered=True).select(
+            *keys,
+            F.col(GA).cast("long").alias(entity),
+            F.col(GB).cast("long").alias(partner),
+            "trend_distance",
+        )
+        top = top_k_by(d, [entity], order, k, salt_col=partner)
+    else:
+        raise ValueError(f"unknown strategy {strategy!r}")
     return top.select(entity, F.col("rank").cast("int").alias("rank"), partner, *keys, "trend_distance")
 
 
