@@ -31,7 +31,7 @@ from geotwin.operators.scores import RELATIVE_SD_FLOOR
 Keys = Sequence[str]
 
 # Series per block: a tile holds at most TILE x TILE pairs.
-TILE = 384
+TILE = 1024
 # Rows of the left block handled at once inside a tile (bounds kernel memory).
 _CHUNK = 48
 
@@ -64,20 +64,44 @@ def _matrix(table: pa.Table, col: str) -> np.ndarray:
     return flat.reshape(n, -1).astype(np.float64, copy=False)
 
 
+# float64 holds every integer below 2**53 exactly: when all changes are whole
+# numbers and the largest possible sum stays below this, the matrix form of
+# the distance is exact, whatever order the products are summed in.
+_EXACT_LIMIT = 2.0**53
+
+
+def _exact_in_matrix_form(a0: np.ndarray, b0: np.ndarray) -> bool:
+    if a0.size == 0 or b0.size == 0:
+        return True
+    big = max(float(np.abs(a0).max()), float(np.abs(b0).max()))
+    if 4.0 * big * big * max(a0.shape[1], 1) >= _EXACT_LIMIT:
+        return False
+    return bool(np.all(a0 == np.rint(a0)) and np.all(b0 == np.rint(b0)))
+
+
 def _distances(left: pa.Table, right: pa.Table, disjoint: bool):
-    """Trend distances of every left x right pair, and which pairs count."""
+    """Trend distances of every left x right pair, and which pairs count.
+
+    The distance is the sum over shared periods of (a - b)^2.  For whole
+    numbers (counts) it is computed as sum(a^2) + sum(b^2) - 2 sum(ab) over
+    the shared periods, three matrix products that are exact in that case;
+    other values take the direct sum of squared gaps, in chunks of rows.
+    """
     a, b = _dense(left), _dense(right)
     ma, mb = ~np.isnan(a), ~np.isnan(b)
     a0, b0 = np.where(ma, a, 0.0), np.where(mb, b, 0.0)
     fa, fb = ma.astype(np.float64), mb.astype(np.float64)
     na, nb = a.shape[0], b.shape[0]
-    dist = np.empty((na, nb))
-    for s in range(0, na, _CHUNK):
-        e = min(s + _CHUNK, na)
-        d = a0[s:e, None, :] - b0[None, :, :]
-        d *= d
-        d *= fa[s:e, None, :] * fb[None, :, :]
-        dist[s:e] = d.sum(axis=2)
+    if _exact_in_matrix_form(a0, b0):
+        dist = (a0 * a0) @ fb.T + fa @ (b0 * b0).T - 2.0 * (a0 @ b0.T)
+    else:
+        dist = np.empty((na, nb))
+        for s in range(0, na, _CHUNK):
+            e = min(s + _CHUNK, na)
+            d = a0[s:e, None, :] - b0[None, :, :]
+            d *= d
+            d *= fa[s:e, None, :] * fb[None, :, :]
+            dist[s:e] = d.sum(axis=2)
     shared = fa @ fb.T
     ida = left.column("sid").to_numpy()
     idb = right.column("sid").to_numpy()
@@ -169,6 +193,51 @@ def _tiles(items: DataFrame, keys: Keys, tile: int) -> DataFrame:
     return left.unionByName(right).drop("_n", "_b")
 
 
+def _tile_groups(tiles: DataFrame, keys: Keys):
+    """The tiles grouped for the kernel, spread over a fixed number of partitions.
+
+    Adaptive execution would merge the tile shuffle into very few partitions,
+    since the compressed series are small on disk, and then one task would
+    run every kernel.  A repartition to an explicit count is never merged,
+    and its hash partitioning already satisfies the grouping, so it adds no
+    shuffle of its own.
+    """
+    spark = tiles.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    cols = [*keys, "_bi", "_bj"]
+    return tiles.repartition(n, *cols).groupBy(*cols)
+
+
+def _key_schema(items: DataFrame, keys: Keys) -> str:
+    """DDL of the key columns, ending in ", " when there are any."""
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in items.schema.fields if f.name in keys)
+    return f"{ddl}, " if ddl else ""
+
+
+def blocked_trend_stats(items: DataFrame, keys: Keys, disjoint: bool = False, tile: int = TILE) -> DataFrame:
+    """Per panel: mean and sample SD of the trend distance over all ordered pairs.
+
+    Every tile emits only its count, mean and sum of squared deviations,
+    which are combined exactly here (one row per tile reaches the final
+    aggregate).  Returns ``*keys, _mean, _sd``; ``items`` is as for
+    :func:`blocked_trend_scores`.
+    """
+    keys = list(keys)
+    moments = (
+        _tile_groups(_tiles(items, keys, tile), keys)
+        .applyInArrow(_moments_kernel(keys, disjoint), f"{_key_schema(items, keys)}n long, mean double, m2 double")
+    )
+    tot = moments.groupBy(*keys).agg(
+        F.sum("n").alias("_n"), (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("_mean")
+    )
+    return (
+        _join_on(moments, tot, keys)
+        .groupBy(*keys, "_n", "_mean")
+        .agg(F.sum(F.col("m2") + F.col("n") * (F.col("mean") - F.col("_mean")) ** 2).alias("_m2"))
+        .select(*keys, "_mean", F.when(F.col("_n") > 1, F.sqrt(F.col("_m2") / (F.col("_n") - 1))).alias("_sd"))
+    )
+
+
 def blocked_trend_scores(
     items: DataFrame, keys: Keys, disjoint: bool = False, tile: int = TILE
 ) -> DataFrame:
@@ -185,34 +254,39 @@ def blocked_trend_scores(
     keys = list(keys)
     cols = [*keys, "sid", "label", "n", "idx", "d"] + (["members"] if disjoint else [])
     items = items.select(*cols)
-    key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in items.schema.fields if f.name in keys)
-    group_cols = [*keys, "_bi", "_bj"]
-
-    moments = (
-        _tiles(items, keys, tile)
-        .groupBy(*group_cols)
-        .applyInArrow(_moments_kernel(keys, disjoint), f"{key_schema}, n long, mean double, m2 double")
-    )
-    tot = moments.groupBy(*keys).agg(
-        F.sum("n").alias("_n"), (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("_mean")
-    )
-    stats = (
-        _join_on(moments, tot, keys)
-        .groupBy(*keys, "_n", "_mean")
-        .agg(F.sum(F.col("m2") + F.col("n") * (F.col("mean") - F.col("_mean")) ** 2).alias("_m2"))
-        .select(*keys, "_mean", F.when(F.col("_n") > 1, F.sqrt(F.col("_m2") / (F.col("_n") - 1))).alias("_sd"))
-    )
+    stats = blocked_trend_stats(items, keys, disjoint, tile)
     tiles = _tiles(_join_on(items, stats, keys, "left"), keys, tile)
     return (
-        tiles.groupBy(*group_cols)
+        _tile_groups(tiles, keys)
         .applyInArrow(
             _pairs_kernel(keys, disjoint),
-            f"{key_schema}, label_a string, label_b string, trend_distance double, score double",
+            f"{_key_schema(items, keys)}label_a string, label_b string, trend_distance double, score double",
         )
     )
 
 
-def _top_k_kernel(keys: Keys, k: int):
+def _row_top_k(key: np.ndarray, partner: np.ndarray, k: int):
+    """Per row, the columns of the k smallest keys, ties to the smaller partner.
+
+    NaN keys are never taken.  Only entries at or below the row's k-th
+    smallest key are sorted, so a tile costs a partition, not a full sort.
+    Returns (rows, cols) grouped by row in rank order.
+    """
+    n_rows, n_cols = key.shape
+    if n_rows == 0 or n_cols == 0 or k <= 0:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    kth = np.partition(key, min(k, n_cols) - 1, axis=1)[:, min(k, n_cols) - 1]
+    keep = ~np.isnan(key) & (np.isnan(kth)[:, None] | (key <= kth[:, None]))
+    rows, cols = np.nonzero(keep)
+    order = np.lexsort((partner[cols], key[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    starts = np.searchsorted(rows, np.arange(n_rows))
+    pos = np.arange(rows.size) - starts[rows]
+    take = pos < k
+    return rows[take], cols[take]
+
+
+def _top_k_kernel(keys: Keys, k: int, disjoint: bool = False):
     def kernel(tile: pa.Table) -> pa.Table:
         left, right = _split(tile)
         names = [*keys, "sid_a", "sid_b", "trend_distance"]
@@ -220,46 +294,40 @@ def _top_k_kernel(keys: Keys, k: int):
             empty = [left.column(c).slice(0, 0) for c in keys]
             empty += [pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64())]
             return pa.Table.from_arrays(empty, names=names)
-        dist, valid, has = _distances(left, right, False)
+        dist, valid, has = _distances(left, right, disjoint)
         idb = right.column("sid").to_numpy()
-        rank_key = np.where(has, dist, np.inf)
-        rank_key = np.where(valid, rank_key, np.nan)
-        partner = np.broadcast_to(idb[None, :], dist.shape)
-        order = np.lexsort((partner, np.isnan(rank_key), rank_key), axis=1)
-        n_valid = valid.sum(axis=1)
-        take = np.minimum(n_valid, k)
-        rows = np.repeat(np.arange(dist.shape[0]), take)
-        cols = np.concatenate([order[i, : take[i]] for i in range(dist.shape[0])]) if rows.size else np.zeros(0, dtype=np.int64)
-        d = dist[rows, cols]
-        ok = has[rows, cols]
+        # Pairs sharing no period rank after every distance; invalid pairs never.
+        rank_key = np.where(valid, np.where(has, dist, np.inf), np.nan)
+        rows, cols = _row_top_k(rank_key, idb, k)
         out = _key_columns(left, keys, len(rows))
         out += [
             left.column("sid").combine_chunks().take(pa.array(rows)),
             pa.array(idb[cols]),
-            pa.array(d, mask=~ok),
+            pa.array(dist[rows, cols], mask=~has[rows, cols]),
         ]
         return pa.Table.from_arrays(out, names=names)
 
     return kernel
 
 
-def blocked_trend_top_k(items: DataFrame, keys: Keys, k: int, tile: int = TILE) -> DataFrame:
+def blocked_trend_top_k(
+    items: DataFrame, keys: Keys, k: int, tile: int = TILE, disjoint: bool = False
+) -> DataFrame:
     """Each series' k partners in its panel with the smallest trend distance.
 
     ``items`` has ``*keys, sid`` (a bigint unique within a panel) and the
-    compacted differences ``n``, ``idx``, ``d`` (see :func:`blocked_trend_scores`).
-    Every tile keeps the best k partners of each of its left-side series
-    (ties to the smaller partner id, pairs sharing no period last), and the
-    union over a series' tiles holds its overall best k, so the result is
-    exact.  Returns ``*keys, sid_a, sid_b, trend_distance`` with up to
-    ``k * blocks`` candidates per series, for a final top-k.
+    compacted differences ``n``, ``idx``, ``d`` (see :func:`blocked_trend_scores`),
+    and, with ``disjoint``, ``members``: partners sharing a member are then
+    never candidates.  Every tile keeps the best k partners of each of its
+    left-side series (ties to the smaller partner id, pairs sharing no
+    period last), and the union over a series' tiles holds its overall best
+    k, so the result is exact.  Returns ``*keys, sid_a, sid_b,
+    trend_distance`` with up to ``k * blocks`` candidates per series, for a
+    final top-k.
     """
     keys = list(keys)
-    items = items.select(*keys, "sid", "n", "idx", "d")
-    key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in items.schema.fields if f.name in keys)
-    prefix = f"{key_schema}, " if key_schema else ""
+    items = items.select(*keys, "sid", "n", "idx", "d", *(["members"] if disjoint else []))
     return (
-        _tiles(items, keys, tile)
-        .groupBy(*keys, "_bi", "_bj")
-        .applyInArrow(_top_k_kernel(keys, k), f"{prefix}sid_a long, sid_b long, trend_distance double")
+        _tile_groups(_tiles(items, keys, tile), keys)
+        .applyInArrow(_top_k_kernel(keys, k, disjoint), f"{_key_schema(items, keys)}sid_a long, sid_b long, trend_distance double")
     )
