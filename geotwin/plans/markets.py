@@ -7,7 +7,7 @@ and areas are only ever compared within their own market.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geotwin.operators.arrays import difference_points
@@ -99,13 +99,13 @@ def arm_conflicts(geo_tests: DataFrame) -> DataFrame:
     )
 
 
-def difference_in_differences(geo_tests: DataFrame, market_panel: DataFrame, n_weeks: int = N_WEEKS) -> DataFrame:
-    """Difference-in-differences of each test: (test post - pre) - (control post - pre).
+def _arm_series(geo_tests: DataFrame, market_panel: DataFrame, n_weeks: int):
+    """Per test: its span, its market counts, and each arm's weekly series.
 
-    Markets listed in both arms are dropped from both.  Each arm's series is
-    the weekly sum over its markets; pre weeks run from 1 to start_week - 1
-    and post weeks from start_week to end_week (the last week while a test
-    runs).  ``did`` is NULL when an arm has no market.
+    Markets listed in both arms are dropped from both.  An arm's series is
+    the weekly sum of its markets' leads; ``end_week`` is the last week
+    while a test runs.  Returns ``(spans, counts, weekly)`` with ``weekly``
+    holding ``test_id, arm, week, v, start_week, end_week``.
     """
     tests = geo_tests.select("test_id", "market_id", "arm", "start_week", "end_week").distinct()
     conflicts = arm_conflicts(tests)
@@ -124,6 +124,18 @@ def difference_in_differences(geo_tests: DataFrame, market_panel: DataFrame, n_w
         .agg(F.sum("leads").cast("double").alias("v"))
         .join(spans, "test_id")
     )
+    return spans, counts, weekly
+
+
+def difference_in_differences(geo_tests: DataFrame, market_panel: DataFrame, n_weeks: int = N_WEEKS) -> DataFrame:
+    """Difference-in-differences of each test: (test post - pre) - (control post - pre).
+
+    Markets listed in both arms are dropped from both.  Each arm's series is
+    the weekly sum over its markets; pre weeks run from 1 to start_week - 1
+    and post weeks from start_week to end_week (the last week while a test
+    runs).  ``did`` is NULL when an arm has no market.
+    """
+    spans, counts, weekly = _arm_series(geo_tests, market_panel, n_weeks)
     pre = F.col("week") < F.col("start_week")
     post = (F.col("week") >= F.col("start_week")) & (F.col("week") <= F.col("end_week"))
     means = weekly.groupBy("test_id").agg(
@@ -146,6 +158,81 @@ def difference_in_differences(geo_tests: DataFrame, market_panel: DataFrame, n_w
     )
 
 
+def placebo_differences(geo_tests: DataFrame, market_panel: DataFrame, n_weeks: int = N_WEEKS) -> DataFrame:
+    """Difference-in-differences of each test at every fake start week of its pre-period.
+
+    Before treatment the two arms should move in parallel, so an estimate
+    that treats a pre-period week ``s`` as the start (pre weeks 1..s-1,
+    post weeks s..start_week-1) should be near zero.  Fake starts run from
+    2 to start_week - 1, so each side has at least one week.  Running sums
+    over a test's weeks give every fake start in one pass: the work is one
+    row per test and week, whatever the number of fake starts.  Returns
+    ``test_id, placebo_start_week, n_pre_weeks, n_post_weeks, test_pre,
+    test_post, control_pre, control_post, did``; ``did`` is NULL when an arm
+    has no market.
+    """
+    _, _, weekly = _arm_series(geo_tests, market_panel, n_weeks)
+    wide = (
+        weekly.where(F.col("week") < F.col("start_week"))
+        .groupBy("test_id", "start_week", "week")
+        .agg(
+            F.sum(F.when(F.col("arm") == "test", F.col("v"))).alias("t"),
+            F.sum(F.when(F.col("arm") == "control", F.col("v"))).alias("c"),
+        )
+    )
+    upto = Window.partitionBy("test_id").orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("test_id")
+    sums = wide.select(
+        "test_id",
+        "start_week",
+        (F.col("week") + 1).alias("placebo_start_week"),
+        F.count(F.lit(1)).over(upto).alias("_k"),
+        F.count(F.lit(1)).over(whole).alias("_k_all"),
+        *[agg(x).over(w).alias(f"_{name}{x}{part}") for x in ("t", "c") for name, agg in (("s", F.sum), ("n", F.count)) for w, part in ((upto, "pre"), (whole, "all"))],
+    ).where(F.col("placebo_start_week") < F.col("start_week"))
+
+    def means(x):
+        pre = F.try_divide(F.col(f"_s{x}pre"), F.col(f"_n{x}pre"))
+        post = F.try_divide(F.col(f"_s{x}all") - F.col(f"_s{x}pre"), F.col(f"_n{x}all") - F.col(f"_n{x}pre"))
+        return pre, post
+
+    test_pre, test_post = means("t")
+    control_pre, control_post = means("c")
+    out = sums.select(
+        "test_id",
+        F.col("placebo_start_week").cast("int").alias("placebo_start_week"),
+        F.col("_k").cast("int").alias("n_pre_weeks"),
+        (F.col("_k_all") - F.col("_k")).cast("int").alias("n_post_weeks"),
+        test_pre.alias("test_pre"),
+        test_post.alias("test_post"),
+        control_pre.alias("control_pre"),
+        control_post.alias("control_post"),
+    )
+    did = (F.col("test_post") - F.col("test_pre")) - (F.col("control_post") - F.col("control_pre"))
+    return out.withColumn("did", did)
+
+
+def placebo_summary(geo_tests: DataFrame, market_panel: DataFrame, n_weeks: int = N_WEEKS) -> DataFrame:
+    """Each test's estimate set against its placebo estimates.
+
+    ``share_as_large`` is the share of fake starts whose estimate is at
+    least as large in absolute value as the real one: a small share says
+    the real effect stands out from the pre-period noise, a large one that
+    it does not.  NULL when the test has no placebo estimate.
+    """
+    real = difference_in_differences(geo_tests, market_panel, n_weeks).select("test_id", "did")
+    fake = placebo_differences(geo_tests, market_panel, n_weeks).select("test_id", F.col("did").alias("_p"))
+    joined = real.join(fake, "test_id", "left")
+    stats = joined.groupBy("test_id", "did").agg(
+        F.count("_p").cast("int").alias("n_placebos"),
+        F.avg("_p").alias("placebo_mean"),
+        F.stddev_samp("_p").alias("placebo_sd"),
+        F.max(F.abs("_p")).alias("placebo_max_abs"),
+        F.try_divide(F.count(F.when(F.abs("_p") >= F.abs("did"), 1)), F.count("_p")).alias("share_as_large"),
+    )
+    return stats.select("test_id", "did", "n_placebos", "placebo_mean", "placebo_sd", "placebo_max_abs", "share_as_large")
+
+
 def geo_test_did(spark: SparkSession, source_dir: str) -> DataFrame:
     """Difference-in-differences estimate of every geo test on weekly leads."""
     return difference_in_differences(read_table(spark, source_dir, "geo_tests"), _market_panel(spark, source_dir))
@@ -154,3 +241,13 @@ def geo_test_did(spark: SparkSession, source_dir: str) -> DataFrame:
 def geo_test_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report of tests that list a market in both arms."""
     return arm_conflicts(read_table(spark, source_dir, "geo_tests"))
+
+
+def placebo_did(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Difference-in-differences of every geo test at each fake start week of its pre-period."""
+    return placebo_differences(read_table(spark, source_dir, "geo_tests"), _market_panel(spark, source_dir))
+
+
+def placebo_did_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every geo test's estimate against the spread of its placebo estimates."""
+    return placebo_summary(read_table(spark, source_dir, "geo_tests"), _market_panel(spark, source_dir))
