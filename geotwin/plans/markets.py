@@ -89,6 +89,23 @@ def best_area_controls(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select("area_id", "rank", "control_area_id", "market_id", "trend_distance")
 
 
+def area_pair_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every pair of postal areas of the same market (by area code).
+
+    The full pair table behind the area shortlists: level closeness and
+    parallel trends of the weekly leads, standardised over the pairs of
+    each market.  Areas are compared only within their market, so the
+    self-join runs on (market, week) and a market's statistics are one
+    partial aggregate.
+    """
+    areas = read_table(spark, source_dir, "postal_areas")
+    panel = area_week_leads(read_table(spark, source_dir, "lead_events"), areas).join(
+        areas.select("area_id", "area_code"), "area_id"
+    )
+    bound = bind_panel(panel, "week", "area_code", "leads", keys=["market_id"])
+    return pair_scores(bound, ["market_id"], digits=SCORE_DIGITS)
+
+
 def arm_conflicts(geo_tests: DataFrame) -> DataFrame:
     """Markets that a test lists in both its test and its control arm."""
     return (
