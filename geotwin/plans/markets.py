@@ -15,6 +15,7 @@ from geotwin.operators.blocked import blocked_trend_top_k
 from geotwin.operators.distances import GA, GB, pair_distances
 from geotwin.operators.panel import bind_panel
 from geotwin.operators.ranking import top_k_by
+from geotwin.operators.rolling import rolling_pair_scores
 from geotwin.operators.scores import pair_scores
 from geotwin.plans.accounts import SCORE_DIGITS
 from geotwin.plans.events import N_WEEKS, area_week_leads, market_week_leads
@@ -34,6 +35,31 @@ def market_pair_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return pair_scores(panel, digits=SCORE_DIGITS)
 
 
+# Weeks of pre-period that the rolling pair scores look back over.
+PRE_PERIOD_WEEKS = 26
+
+
+def pair_scores_by_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Market pair scores over the 26 weeks before every candidate start week.
+
+    A test starting in week s is judged on how its markets moved in weeks
+    s-26 .. s-1, so each candidate start week gets its own standardised
+    pair scores.  Start weeks run from 27 (the first full window) to the
+    last week of the span.
+    """
+    panel = bind_panel(_market_panel(spark, source_dir), "week", "market_name", "leads")
+    out = rolling_pair_scores(panel, [], PRE_PERIOD_WEEKS, digits=SCORE_DIGITS)
+    return out.where(F.col("start_time") <= N_WEEKS).select(
+        F.col("start_time").cast("int").alias("start_week"),
+        "geography_a",
+        "geography_b",
+        "level_distance",
+        "trend_distance",
+        "vol_diff_metric",
+        "parallelism_metric",
+    )
+
+
 # Above this many entities in one panel the blocked plan replaces the self-join.
 BLOCKED_FROM = 2_000
 
