@@ -34,6 +34,9 @@ Keys = Sequence[str]
 TILE = 1024
 # Rows of the left block handled at once inside a tile (bounds kernel memory).
 _CHUNK = 48
+# Largest Arrow batch a kernel hands back to Spark: a tile's pairs go back in
+# pieces of this many rows, so the JVM never holds a whole tile's output.
+_OUT_BATCH = 65_536
 
 
 def _dense(table: pa.Table) -> np.ndarray:
@@ -168,7 +171,8 @@ def _pairs_kernel(keys: Keys, disjoint: bool):
             pa.array(d, mask=~ok),
             pa.array(score, mask=~(ok & usable)),
         ]
-        return pa.Table.from_arrays(cols, names=names)
+        out = pa.Table.from_arrays(cols, names=names)
+        return pa.Table.from_batches(out.to_batches(max_chunksize=_OUT_BATCH), out.schema)
 
     return kernel
 

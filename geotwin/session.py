@@ -8,6 +8,10 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Heap of a local-mode session that this module starts.
+LOCAL_DRIVER_MEMORY = "8g"
+
+
 def build_session(master: str | None = None, shuffle_partitions: int = 8, app: str = "geotwin") -> SparkSession:
     """A SparkSession with the settings the jobs are written for.
 
@@ -18,6 +22,11 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8, app: s
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
+    if master and master.startswith("local"):
+        # In local mode the driver JVM runs every task; Spark's 1 GB default
+        # heap is too small for the group pair kernels' output.  This only
+        # takes effect when this call starts the JVM.
+        b = b.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     return (
         b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
