@@ -23,7 +23,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotwin.operators.scores import RELATIVE_SD_FLOOR
@@ -223,7 +223,7 @@ def blocked_trend_stats(items: DataFrame, keys: Keys, disjoint: bool = False, ti
 
     Every tile emits only its count, mean and sum of squared deviations,
     which are combined exactly here (one row per tile reaches the final
-    aggregate).  Returns ``*keys, _mean, _sd``; ``items`` is as for
+    aggregate, and a panel's window holds one row per tile).  Returns ``*keys, _mean, _sd``; ``items`` is as for
     :func:`blocked_trend_scores`.
     """
     keys = list(keys)
@@ -231,12 +231,18 @@ def blocked_trend_stats(items: DataFrame, keys: Keys, disjoint: bool = False, ti
         _tile_groups(_tiles(items, keys, tile), keys)
         .applyInArrow(_moments_kernel(keys, disjoint), f"{_key_schema(items, keys)}n long, mean double, m2 double")
     )
-    tot = moments.groupBy(*keys).agg(
-        F.sum("n").alias("_n"), (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("_mean")
+    # Totals over a window rather than a join back, so the kernels run once.
+    panel = Window.partitionBy(*keys)
+    tot = moments.select(
+        *keys,
+        "n",
+        "mean",
+        "m2",
+        F.sum("n").over(panel).alias("_n"),
+        (F.sum(F.col("n") * F.col("mean")).over(panel) / F.sum("n").over(panel)).alias("_mean"),
     )
     return (
-        _join_on(moments, tot, keys)
-        .groupBy(*keys, "_n", "_mean")
+        tot.groupBy(*keys, "_n", "_mean")
         .agg(F.sum(F.col("m2") + F.col("n") * (F.col("mean") - F.col("_mean")) ** 2).alias("_m2"))
         .select(*keys, "_mean", F.when(F.col("_n") > 1, F.sqrt(F.col("_m2") / (F.col("_n") - 1))).alias("_sd"))
     )
