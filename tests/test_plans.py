@@ -31,3 +31,18 @@ def test_keyless_panel_plan_broadcasts_single_row_statistics(spark):
     df = pair_scores(panel_df(spark, F2), strategy="broadcast")
     df.collect()
     assert "EvalPython" not in _plan(df)
+
+
+def test_tile_kernels_read_one_fixed_count_repartition(spark):
+    from geotwin.operators.groups import best_control_groups
+
+    rows = [(1, w, f"g{i}", float((i * 7 + w * 3) % 11)) for i in range(6) for w in range(1, 6)]
+    panel = spark.createDataFrame(rows, "account_id long, time long, geography string, value double")
+    plan = _plan(best_control_groups(panel, ["account_id"], top=2, tile=4)).splitlines()
+    kernels = [i for i, line in enumerate(plan) if "FlatMapGroupsInArrow" in line]
+    assert kernels
+    for i in kernels:
+        # The next exchange below each kernel is the fixed-count tile repartition,
+        # which adaptive execution never merges into fewer partitions.
+        below = next(line for line in plan[i + 1 :] if "Exchange" in line)
+        assert "REPARTITION_BY_NUM" in below and "_bi" in below, below
