@@ -14,6 +14,7 @@ from geotwin.llm.decontamination import decontaminate
 from geotwin.llm.jobs import labelled_for_training, tokenizer_file
 from geotwin.llm.near_duplicates import near_duplicate_groups
 from geotwin.llm.piece_encoding import encode_pieces
+from geotwin.llm.rows import content_key
 from geotwin.llm.secret_scan import mask_secrets
 from geotwin.llm.storage import WorkTables
 from geotwin.llm.toxic_passages import learn_toxicity, score_toxicity
@@ -32,8 +33,9 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of copies, the one with the smallest id."""
     groups = near_duplicate_groups(docs)
-    dropped = groups.filter(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    dropped = groups.filter(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"), F.col("content").alias("dropped_content"))
+    same = (docs["doc_id"] == dropped["dropped_id"]) & (content_key(docs["text"]) == dropped["dropped_content"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotwin.llm.components import connected_components
+from geotwin.llm.rows import content_key
 from geotwin.llm.storage import WorkTables
 from geotwin.llm.words import LOWER, NOT_SPACE, Words, find_words, mix, slices, text_buffer
 
@@ -119,12 +120,13 @@ def _profiler(size: int, bands: int, rows: int):
                 yield pa.record_batch(
                     [
                         batch.column(0).slice(i, len(sets)),
+                        batch.column(2).slice(i, len(sets)),
                         pa.array(counts, pa.int64()),
                         pa.array([xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in sets], pa.binary()),
                         pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * bands, pa.int32()), pa.array(keys)),
                         pa.array([x.tobytes() for x in marks], pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "node", "bands", "signature"],
+                    names=["doc_id", "content", "n_shingles", "node", "bands", "signature"],
                 )
 
     return run
@@ -168,16 +170,24 @@ def _counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rarest(counts, threshold: int):
-    """The shingles of each set of which two sets at the threshold share one at least."""
+    """The rarest shingles of each set, and how many of them serve when the other set is as large or larger.
+
+    Of two sets at the threshold, the smaller shares 2t / (1 + t) of its
+    shingles and the larger t; so one of the smaller's few rarest is among the
+    larger's somewhat more rarest ones.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rare = []
+            rare, size, few = [], [], []
             for codes in batch.column(2).to_pylist():
                 codes = np.frombuffer(codes, np.uint64)
                 order = np.lexsort((codes, counts.value[(codes % np.uint64(COUNTERS)).astype(np.int64)]))
                 rare.append(codes[order[: len(codes) - -(-threshold * len(codes) // 100) + 1]].view(np.int64))
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(rare, pa.list_(pa.int64()))], names=["node", "label", "rare"])
+                size.append(len(codes))
+                few.append(len(codes) - -(-2 * threshold * len(codes) // (100 + threshold)) + 1)
+            columns = [batch.column(0), batch.column(1), pa.array(rare, pa.list_(pa.int64())), pa.array(size, pa.int64()), pa.array(few, pa.int64())]
+            yield pa.record_batch(columns, names=["node", "label", "rare", "size", "few"])
 
     return run
 
@@ -205,23 +215,24 @@ def near_duplicate_groups(
     band_rows: int = BAND_ROWS,
     hub_rounds: int = HUB_ROUNDS,
 ) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+    """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``content``.
 
     Words are separated by white space and compared without regard to the case
     of A-Z.  ``component_id`` is the smallest id of the row's group and
     ``kept`` marks the row that carries it.  A text that is null or has no word
     has no shingles and forms a group of its own.  Rows that repeat an id are
     judged each by its own text; a null id never names a group unless all ids
-    in it are null, and such rows are kept.  Other columns are ignored.
+    in it are null, and such rows are kept.  ``content`` is
+    :func:`~geotwin.llm.rows.content_key` of the text.  Other columns are ignored.
     """
     tables = WorkTables(docs.sparkSession, "near-duplicates")
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), content_key(F.col(text_col)).alias("content"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     bands = band_count(threshold / 100, band_rows, miss)
     steps = least_matches(threshold / 100, miss, bands * band_rows, BATCH)
     pair_schema = "a binary, b binary"
 
-    profiles = tables.store(docs.mapInArrow(_profiler(shingle_words, bands, band_rows), f"doc_id {id_type}, n_shingles long, node binary, bands array<long>, signature binary"))
+    profiles = tables.store(docs.mapInArrow(_profiler(shingle_words, bands, band_rows), f"doc_id {id_type}, content long, n_shingles long, node binary, bands array<long>, signature binary"))
     nodes = tables.store(profiles.filter("node is not null").select("node", "doc_id", "bands", "signature").dropDuplicates(["node"]))
 
     placed = nodes.select("node", F.explode("bands").alias("bucket"))
@@ -243,12 +254,15 @@ def near_duplicate_groups(
         shared_counts = docs.sparkSession.sparkContext.broadcast(counts)
         rare = (
             members.select("node", "label").distinct().join(sets, "node")
-            .mapInArrow(_rarest(shared_counts, threshold), "node binary, label binary, rare array<long>")
-            .select("node", "label", F.explode("rare").alias("code"))
+            .mapInArrow(_rarest(shared_counts, threshold), "node binary, label binary, rare array<long>, size long, few long")
+            .select("node", "label", "size", "few", F.posexplode("rare").alias("place", "code"))
         )
         rare = tables.store(rare)
-        other = rare.select("code", F.col("node").alias("y"), F.col("label").alias("other"))
-        return rare.join(other, "code").filter("node < y and label != other").select(F.col("node").alias("x"), "y")
+        smaller = rare.filter("place < few").select("code", *[F.col(c).alias(f"y_{c}") for c in ("node", "label", "size", "place")])
+        larger = F.struct("y_size", "y_node") < F.struct("size", "node")
+        # Taken as the first shingle that both share, it leaves so many more to share at most; they must be enough.
+        enough = F.least(F.col("size") - F.col("place"), F.col("y_size") - F.col("y_place")) * (100 + threshold) >= (F.col("size") + F.col("y_size")) * threshold
+        return rare.join(smaller, "code").filter(F.expr("label != y_label") & larger & enough).select(F.col("node").alias("x"), F.col("y_node").alias("y"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose sets reach the threshold."""
@@ -299,7 +313,7 @@ def near_duplicate_groups(
         links = found if links is None else tables.store(links.unionByName(found))
         labels = connected_components(links, tables)
 
-    rows = profiles.select("doc_id", "n_shingles", "node")
+    rows = profiles.select("doc_id", "content", "n_shingles", "node")
     if labels is not None:
         rows = rows.join(labels, "node", "left").withColumn("node", F.coalesce("label", "node"))
     smallest = rows.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("smallest"))
@@ -308,4 +322,5 @@ def near_duplicate_groups(
         "n_shingles",
         F.coalesce("smallest", "doc_id").alias("component_id"),
         F.coalesce(F.col("doc_id") == F.coalesce("smallest", "doc_id"), F.lit(True)).alias("kept"),
+        "content",
     )
