@@ -36,7 +36,7 @@ def section_tokens(ends: np.ndarray, bounds: np.ndarray, rule: str) -> tuple[np.
     ``ends`` are the ends of the tokens and ``bounds`` the starts of the
     sections and the text's end, all in bytes from 0.
     """
-    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+    starts = np.concatenate([[0], ends])[:-1].astype(np.int64)
     first = np.searchsorted(bounds[1:], starts, "right")
     last = np.searchsorted(bounds[1:], ends - 1, "right")
     owner = first if rule == "first" else last
