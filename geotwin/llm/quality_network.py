@@ -127,15 +127,18 @@ def fit_network(chunks: np.ndarray, labels: np.ndarray) -> QualityNetwork:
     return QualityNetwork(filters.astype(np.float32), bias.astype(np.float32), weights, float(intercept[0]))
 
 
-def learn_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality") -> QualityNetwork:
+def learn_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", share: float | None = None) -> QualityNetwork:
     """A network fitted on up to ``TRAINING_TEXTS`` texts of each class, chosen by hash.
 
-    Rows without label are left out; a null text is empty.  With one class
+    ``share`` is the share of good texts among all, where ``labelled`` is itself
+    a sample by class.  Rows without label are left out; a null text is empty.  With one class
     alone, every text gets about that class's share.
     """
     texts = labelled.filter(F.col(label_col).isNotNull()).select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"))
     counts = {r["label"]: r["n"] for r in texts.groupBy("label").agg(F.count("*").alias("n")).collect()}
     odds = math.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1))
+    if share is not None and 0 < share < 1:
+        odds = math.log(share / (1 - share))
     if len(counts) < 2:
         return QualityNetwork(np.zeros((WIDTH, PAD + 1, FILTERS), np.float32), np.zeros(FILTERS, np.float32), np.zeros(2 * FILTERS), odds)
     chosen = [texts.filter(F.col("label") == k).orderBy(F.xxhash64("text")).limit(TRAINING_TEXTS) for k in (0, 1)]
