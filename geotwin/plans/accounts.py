@@ -7,7 +7,6 @@ job, each as its own panel keyed by ``account_id``.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +24,8 @@ SCORE_DIGITS = 6
 
 
 def _panel(spark: SparkSession, source_dir: str, metric: str = "leads") -> DataFrame:
-    """The deduplicated panel, kept after its first use: every step reads it several times."""
-    return account_panel(read_table(spark, source_dir, "account_weeks"), metric).persist(StorageLevel.MEMORY_AND_DISK)
+    """The deduplicated panel, read anew by each query, so that a replaced source file counts at once."""
+    return account_panel(read_table(spark, source_dir, "account_weeks"), metric)
 
 
 def _week(df: DataFrame) -> DataFrame:

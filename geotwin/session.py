@@ -50,11 +50,14 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 
     It lies under the cluster's ``spark.checkpoint.dir``.  Only when that is
     unset (a local session) is a fresh temporary folder created and set as
-    the checkpoint folder.
+    the checkpoint folder; on a cluster that would be a different folder on
+    every machine, so an unset one raises an error there.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="geotwin-"))
         base = sc.getCheckpointDir()
     return os.path.join(base, *parts) if parts else base
