@@ -1,12 +1,10 @@
-"""Blocked all-pairs trend distances, for panels with very many series.
-
-The join plan of :mod:`geotwin.operators.distances` materialises one row per
-pair and period before aggregating, which is fine for tens of series per
-panel but not for the tens of thousands of pooled groups a panel of a few
-dozen geographies yields.  Here every series of a panel is one row holding
-its differences at the periods where it has rows, the series are hashed
-into blocks, and each tile of two blocks is one
-group handled by a small Arrow/NumPy kernel.  The shuffle carries
+"""All pairs of a panel's series in tiles, and the trend distances of pooled groups.
+
+A join on the period would make one row per pair and period, all of one panel
+and period in one task.  Here every series of a panel is one row holding its
+values at the periods where it has rows, the series are hashed into blocks,
+and each tile of two blocks is one group handled by a small Arrow/NumPy
+kernel.  The shuffle carries
 ``series x blocks`` rows instead of ``pairs x periods``, and a tile's work is
 bounded by the tile size whatever the size of the panel.
 
@@ -26,7 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotwin.operators.scores import RELATIVE_SD_FLOOR
+from geotwin.functions.expressions import RELATIVE_SD_FLOOR
+from geotwin.operators.panel import join_panel_values
 
 Keys = Sequence[str]
 
@@ -36,7 +35,7 @@ TILE = 1024
 _CHUNK = 48
 # Largest Arrow batch a kernel hands back to Spark: a tile's pairs go back in
 # pieces of this many rows, so the JVM never holds a whole tile's output.
-_OUT_BATCH = 65_536
+OUT_BATCH = 65_536
 
 
 def _dense(table: pa.Table) -> np.ndarray:
@@ -82,29 +81,33 @@ def _exact_in_matrix_form(a0: np.ndarray, b0: np.ndarray) -> bool:
     return bool(np.all(a0 == np.rint(a0)) and np.all(b0 == np.rint(b0)))
 
 
-def _distances(left: pa.Table, right: pa.Table, disjoint: bool):
-    """Trend distances of every left x right pair, and which pairs count.
+def squared_gaps(a: np.ndarray, fa: np.ndarray, b: np.ndarray, fb: np.ndarray) -> np.ndarray:
+    """Sum of (a - b)^2 over shared periods, for every row of ``a`` with every row of ``b``.
 
-    The distance is the sum over shared periods of (a - b)^2.  For whole
-    numbers (counts) it is computed as sum(a^2) + sum(b^2) - 2 sum(ab) over
-    the shared periods, three matrix products that are exact in that case;
-    other values take the direct sum of squared gaps, in chunks of rows.
+    ``fa`` and ``fb`` are 1 where a series has a value; it is 0 elsewhere.
+    For whole numbers (counts) the sum is computed as sum(a^2) + sum(b^2) -
+    2 sum(ab) over the shared periods, three matrix products that are exact
+    in that case; other values take the direct sum, in chunks of rows.
     """
+    if _exact_in_matrix_form(a, b):
+        return (a * a) @ fb.T + fa @ (b * b).T - 2.0 * (a @ b.T)
+    out = np.empty((len(a), len(b)))
+    for s in range(0, len(a), _CHUNK):
+        gap = a[s : s + _CHUNK, None, :] - b[None, :, :]
+        gap *= gap
+        gap *= fa[s : s + _CHUNK, None, :] * fb[None, :, :]
+        out[s : s + _CHUNK] = gap.sum(axis=2)
+    return out
+
+
+def _distances(left: pa.Table, right: pa.Table, disjoint: bool):
+    """Trend distances of every left x right pair, and which pairs count."""
     a, b = _dense(left), _dense(right)
     ma, mb = ~np.isnan(a), ~np.isnan(b)
     a0, b0 = np.where(ma, a, 0.0), np.where(mb, b, 0.0)
     fa, fb = ma.astype(np.float64), mb.astype(np.float64)
     na, nb = a.shape[0], b.shape[0]
-    if _exact_in_matrix_form(a0, b0):
-        dist = (a0 * a0) @ fb.T + fa @ (b0 * b0).T - 2.0 * (a0 @ b0.T)
-    else:
-        dist = np.empty((na, nb))
-        for s in range(0, na, _CHUNK):
-            e = min(s + _CHUNK, na)
-            d = a0[s:e, None, :] - b0[None, :, :]
-            d *= d
-            d *= fa[s:e, None, :] * fb[None, :, :]
-            dist[s:e] = d.sum(axis=2)
+    dist = squared_gaps(a0, fa, b0, fb)
     shared = fa @ fb.T
     ida = left.column("sid").to_numpy()
     idb = right.column("sid").to_numpy()
@@ -121,19 +124,19 @@ def _distances(left: pa.Table, right: pa.Table, disjoint: bool):
     return dist, valid, has
 
 
-def _key_columns(left: pa.Table, keys: Keys, n: int) -> list[pa.Array]:
+def key_columns(left: pa.Table, keys: Keys, n: int) -> list[pa.Array]:
     idx = pa.array(np.zeros(n, dtype=np.int64))
     return [left.column(k).combine_chunks().take(idx) for k in keys]
 
 
-def _split(tile: pa.Table):
+def split_sides(tile: pa.Table):
     side = tile.column("_side").to_numpy()
     return tile.filter(pa.array(side == 0)), tile.filter(pa.array(side == 1))
 
 
 def _moments_kernel(keys: Keys, disjoint: bool):
     def kernel(tile: pa.Table) -> pa.Table:
-        left, right = _split(tile)
+        left, right = split_sides(tile)
         names = [*keys, "n", "mean", "m2"]
         if left.num_rows == 0 or right.num_rows == 0:
             return pa.table({k: left.column(k).slice(0, 0) for k in keys} | {"n": pa.array([], pa.int64()), "mean": pa.array([], pa.float64()), "m2": pa.array([], pa.float64())})
@@ -142,7 +145,7 @@ def _moments_kernel(keys: Keys, disjoint: bool):
         n = int(vals.size)
         mean = float(vals.mean()) if n else 0.0
         m2 = float(((vals - mean) ** 2).sum()) if n else 0.0
-        cols = _key_columns(left, keys, 1) + [pa.array([n], pa.int64()), pa.array([mean]), pa.array([m2])]
+        cols = key_columns(left, keys, 1) + [pa.array([n], pa.int64()), pa.array([mean]), pa.array([m2])]
         return pa.Table.from_arrays(cols, names=names)
 
     return kernel
@@ -150,7 +153,7 @@ def _moments_kernel(keys: Keys, disjoint: bool):
 
 def _pairs_kernel(keys: Keys, disjoint: bool):
     def kernel(tile: pa.Table) -> pa.Table:
-        left, right = _split(tile)
+        left, right = split_sides(tile)
         names = [*keys, "label_a", "label_b", "trend_distance", "score"]
         if left.num_rows == 0 or right.num_rows == 0:
             empty = [left.column(k).slice(0, 0) for k in keys]
@@ -164,7 +167,7 @@ def _pairs_kernel(keys: Keys, disjoint: bool):
         sd = left.column("_sd").to_numpy(zero_copy_only=False)[0]
         usable = sd is not None and not math.isnan(sd) and sd > abs(mean) * RELATIVE_SD_FLOOR
         score = (mean - d) / sd if usable else np.zeros_like(d)
-        cols = _key_columns(left, keys, len(d))
+        cols = key_columns(left, keys, len(d))
         cols += [
             left.column("label").combine_chunks().take(pa.array(ia)),
             right.column("label").combine_chunks().take(pa.array(ib)),
@@ -172,17 +175,12 @@ def _pairs_kernel(keys: Keys, disjoint: bool):
             pa.array(score, mask=~(ok & usable)),
         ]
         out = pa.Table.from_arrays(cols, names=names)
-        return pa.Table.from_batches(out.to_batches(max_chunksize=_OUT_BATCH), out.schema)
+        return pa.Table.from_batches(out.to_batches(max_chunksize=OUT_BATCH), out.schema)
 
     return kernel
 
 
-def _join_on(df: DataFrame, small: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
-    """Join a per-panel table on the panel keys (a one-row broadcast when there are none)."""
-    return df.join(small, list(keys), how) if keys else df.crossJoin(F.broadcast(small))
-
-
-def _tiles(items: DataFrame, keys: Keys, tile: int) -> DataFrame:
+def tiles(items: DataFrame, keys: Keys, tile: int, id_col: str = "sid") -> DataFrame:
     """Replicate every item to the tiles of its block, once as left and once as right side.
 
     A panel of n items gets ``ceil(n / tile)`` blocks; an item of block b is
@@ -190,14 +188,14 @@ def _tiles(items: DataFrame, keys: Keys, tile: int) -> DataFrame:
     """
     counts = items.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     nblocks = F.greatest(F.ceil(F.col("_n") / F.lit(tile)), F.lit(1)).cast("int")
-    sized = _join_on(items, counts, keys).withColumn("_b", F.pmod(F.xxhash64("sid"), nblocks).cast("int"))
+    sized = join_panel_values(items, counts, keys).withColumn("_b", F.pmod(F.xxhash64(id_col), nblocks).cast("int"))
     others = F.explode(F.sequence(F.lit(0), nblocks - 1))
     left = sized.select("*", F.lit(0).alias("_side"), F.col("_b").alias("_bi"), others.alias("_bj"))
     right = sized.select("*", F.lit(1).alias("_side"), others.alias("_bi"), F.col("_b").alias("_bj"))
     return left.unionByName(right).drop("_n", "_b")
 
 
-def _tile_groups(tiles: DataFrame, keys: Keys):
+def tile_groups(tiled: DataFrame, keys: Keys):
     """The tiles grouped for the kernel, spread over a fixed number of partitions.
 
     Adaptive execution would merge the tile shuffle into very few partitions,
@@ -206,13 +204,13 @@ def _tile_groups(tiles: DataFrame, keys: Keys):
     and its hash partitioning already satisfies the grouping, so it adds no
     shuffle of its own.
     """
-    spark = tiles.sparkSession
+    spark = tiled.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     cols = [*keys, "_bi", "_bj"]
-    return tiles.repartition(n, *cols).groupBy(*cols)
+    return tiled.repartition(n, *cols).groupBy(*cols)
 
 
-def _key_schema(items: DataFrame, keys: Keys) -> str:
+def key_schema(items: DataFrame, keys: Keys) -> str:
     """DDL of the key columns, ending in ", " when there are any."""
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in items.schema.fields if f.name in keys)
     return f"{ddl}, " if ddl else ""
@@ -228,8 +226,8 @@ def blocked_trend_stats(items: DataFrame, keys: Keys, disjoint: bool = False, ti
     """
     keys = list(keys)
     moments = (
-        _tile_groups(_tiles(items, keys, tile), keys)
-        .applyInArrow(_moments_kernel(keys, disjoint), f"{_key_schema(items, keys)}n long, mean double, m2 double")
+        tile_groups(tiles(items, keys, tile), keys)
+        .applyInArrow(_moments_kernel(keys, disjoint), f"{key_schema(items, keys)}n long, mean double, m2 double")
     )
     # Totals over a window rather than a join back, so the kernels run once.
     panel = Window.partitionBy(*keys)
@@ -265,12 +263,12 @@ def blocked_trend_scores(
     cols = [*keys, "sid", "label", "n", "idx", "d"] + (["members"] if disjoint else [])
     items = items.select(*cols)
     stats = blocked_trend_stats(items, keys, disjoint, tile)
-    tiles = _tiles(_join_on(items, stats, keys, "left"), keys, tile)
+    tiled = tiles(join_panel_values(items, stats, keys, "left"), keys, tile)
     return (
-        _tile_groups(tiles, keys)
+        tile_groups(tiled, keys)
         .applyInArrow(
             _pairs_kernel(keys, disjoint),
-            f"{_key_schema(items, keys)}label_a string, label_b string, trend_distance double, score double",
+            f"{key_schema(items, keys)}label_a string, label_b string, trend_distance double, score double",
         )
     )
 
@@ -298,7 +296,7 @@ def _row_top_k(key: np.ndarray, partner: np.ndarray, k: int):
 
 def _top_k_kernel(keys: Keys, k: int, disjoint: bool = False):
     def kernel(tile: pa.Table) -> pa.Table:
-        left, right = _split(tile)
+        left, right = split_sides(tile)
         names = [*keys, "sid_a", "sid_b", "trend_distance"]
         if left.num_rows == 0 or right.num_rows == 0:
             empty = [left.column(c).slice(0, 0) for c in keys]
@@ -309,7 +307,7 @@ def _top_k_kernel(keys: Keys, k: int, disjoint: bool = False):
         # Pairs sharing no period rank after every distance; invalid pairs never.
         rank_key = np.where(valid, np.where(has, dist, np.inf), np.nan)
         rows, cols = _row_top_k(rank_key, idb, k)
-        out = _key_columns(left, keys, len(rows))
+        out = key_columns(left, keys, len(rows))
         out += [
             left.column("sid").combine_chunks().take(pa.array(rows)),
             pa.array(idb[cols]),
@@ -338,6 +336,6 @@ def blocked_trend_top_k(
     keys = list(keys)
     items = items.select(*keys, "sid", "n", "idx", "d", *(["members"] if disjoint else []))
     return (
-        _tile_groups(_tiles(items, keys, tile), keys)
-        .applyInArrow(_top_k_kernel(keys, k, disjoint), f"{_key_schema(items, keys)}sid_a long, sid_b long, trend_distance double")
+        tile_groups(tiles(items, keys, tile), keys)
+        .applyInArrow(_top_k_kernel(keys, k, disjoint), f"{key_schema(items, keys)}sid_a long, sid_b long, trend_distance double")
     )

@@ -8,58 +8,29 @@ For two geographies a and b of the same panel:
   periods except the panel's first, where ``d`` is the first difference;
   NULL when no period is summed.  It is 0 for series a constant apart.
 
-Both come from one self-join of the differenced panel on ``(*keys, time)``
-restricted to ``geography_a < geography_b``; the mirrored direction is a
-cheap projection, never a second join.
-
-At the panel's own first period every geography's difference is 0 (it has
-no earlier row), so that period adds nothing to ``P``; it only affects how
-many periods are counted.  The default rule therefore needs no flag inside
-the join: the shared-period count is corrected afterwards from the earliest
-shared period.  A literal ``first_period`` is applied as a filter term.
-
-Strategies
-----------
-``broadcast``
-    The probe side stays partitioned by ``(*keys, geography)`` (the layout
-    the difference window leaves behind) and the build side is broadcast,
-    so the pair aggregate needs no shuffle at all.
-``shuffle``
-    A sort-merge join on ``(*keys, time)``; adaptive execution splits a hot
-    panel's skewed partitions.  Used when the panel is too large to
-    broadcast.
-``auto``
-    Counts the panel's rows and broadcasts when they are at most
-    ``broadcast_max_rows``.
+Every series becomes one row of arrays.  The series of a panel are hashed into
+blocks, and each tile of two blocks gives both distances of all its pairs (see
+:mod:`geotwin.operators.blocked`).  A tile is bounded whatever the size of its
+panel, so a panel that holds most of the data is spread over all tasks, and
+small and large panels take the same plan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotwin.functions.expressions import strict_sum
-from geotwin.operators.pairs import geo_pairs
-from geotwin.operators.panel import distinct_geos, first_difference, first_periods
+from geotwin.operators.blocked import OUT_BATCH, TILE, key_columns, key_schema, split_sides, squared_gaps, tile_groups, tiles
+from geotwin.operators.panel import first_periods, join_panel_values
 
 Keys = Sequence[str]
 
 GA, GB = "geography_a", "geography_b"
 
-# Rows of a differenced panel (about 60 bytes each) that may be broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def choose_strategy(panel: DataFrame, strategy: str, broadcast_max_rows: int) -> str:
-    """Resolve ``auto`` with a row count of the panel."""
-    if strategy not in ("auto", "broadcast", "shuffle"):
-        raise ValueError(f"unknown strategy {strategy!r}")
-    if strategy != "auto":
-        return strategy
-    return "broadcast" if panel.count() <= broadcast_max_rows else "shuffle"
-
 
 def mirror_pairs(pairs: DataFrame) -> DataFrame:
     """Add the other direction of every unordered pair (swap a and b)."""
@@ -73,68 +44,88 @@ def mirror_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.unionByName(swapped)
 
 
-def pair_distances(
-    panel: DataFrame,
-    keys: Keys = (),
-    first_period=None,
-    ordered: bool = False,
-    strategy: str = "auto",
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
+def series_points(panel: DataFrame, keys: Keys = ()) -> DataFrame:
+    """One row per series: its periods ``t`` in order, and the values ``x`` and changes ``d`` there.
+
+    A change is 0 at the series' first period and next to a missing value.
+    """
+    points = F.array_sort(F.collect_list(F.struct(F.col("time").alias("t"), F.col("value").cast("double").alias("x"))))
+    series = panel.groupBy(*keys, "geography").agg(points.alias("_p"))
+    series = series.select(*keys, "geography", F.col("_p.t").alias("t"), F.col("_p.x").alias("x"))
+    before = F.slice(F.concat(F.array(F.lit(None).cast("double")), "x"), 1, F.size("x"))
+    return series.withColumn("d", F.zip_with("x", before, lambda now, last: F.coalesce(now - last, F.lit(0.0))))
+
+
+def _on_shared_axis(*sides: pa.Table) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """The periods of all series, and per side its presence, values (NaN where missing) and changes on them."""
+    lists = [side.column("t").combine_chunks() for side in sides]
+    times = [x.flatten().to_numpy(zero_copy_only=False) for x in lists]
+    axis, places = np.unique(np.concatenate(times), return_inverse=True)
+    out = []
+    for side, found, place in zip(sides, lists, np.split(places, [len(times[0])])):
+        rows = np.repeat(np.arange(len(found)), found.value_lengths().to_numpy(zero_copy_only=False))
+        present, values, changes = np.zeros((3, len(found), len(axis)))
+        present[rows, place] = 1.0
+        for matrix, name in ((values, "x"), (changes, "d")):
+            matrix[rows, place] = side.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        out.append((present, values, changes))
+    return axis, out
+
+
+def _distance_kernel(keys: Keys):
+    def kernel(tile: pa.Table) -> pa.Table:
+        left, right = split_sides(tile)
+        axis, ((fa, xa, da), (fb, xb, db)) = _on_shared_axis(left, right)
+        missing_a, missing_b = np.isnan(xa), np.isnan(xb)
+        shared = fa @ fb.T
+        level = squared_gaps(np.where(missing_a, 0.0, xa), fa, np.where(missing_b, 0.0, xb), fb)
+        level_known = (shared > 0) & (missing_a @ fb.T + fa @ missing_b.T == 0)
+        later = axis != tile.column("first_time")[0].as_py()
+        fa, da, fb, db = fa[:, later], da[:, later], fb[:, later], db[:, later]
+        trend, trend_shared = squared_gaps(da, fa, db, fb), fa @ fb.T
+
+        # Each pair once, named in binary order, which is also the order of Python's strings.
+        names = pa.concat_arrays([side.column("geography").combine_chunks() for side in (left, right)])
+        order = np.unique(np.array(names.to_pylist(), dtype=object), return_inverse=True)[1]
+        order_a, order_b = order[: len(left)], order[len(left) :]
+        once = order_a[:, None] < order_b if tile.column("_bi")[0] == tile.column("_bj")[0] else np.ones(shared.shape, bool)
+        a, b = np.nonzero(once)
+        swap, b_name = order_a[a] > order_b[b], b + len(left)
+        out = pa.Table.from_arrays(
+            [
+                *(key_columns(left, keys, len(a)) if len(left) else [tile.column(k).combine_chunks().slice(0, 0) for k in keys]),
+                names.take(pa.array(np.where(swap, b_name, a))),
+                names.take(pa.array(np.where(swap, a, b_name))),
+                pa.array(level[a, b], mask=~level_known[a, b]),
+                pa.array(shared[a, b].astype(np.int64)),
+                pa.array(trend[a, b], mask=trend_shared[a, b] == 0),
+                pa.array(trend_shared[a, b].astype(np.int64)),
+            ],
+            names=[*keys, GA, GB, "level_distance", "level_periods", "trend_distance", "trend_periods"],
+        )
+        return pa.Table.from_batches(out.to_batches(max_chunksize=OUT_BATCH), out.schema)
+
+    return kernel
+
+
+def pair_distances(panel: DataFrame, keys: Keys = (), first_period: int | None = None, ordered: bool = False, tile: int = TILE) -> DataFrame:
     """Level and trend distances of every pair of a panel, in one pass.
 
     Returns ``(*keys, geography_a, geography_b, level_distance,
     level_periods, trend_distance, trend_periods)`` for every pair of
     different geographies of a panel, with a < b, or both orders when
-    ``ordered``.  Pairs that share no period have NULL distances and 0
-    periods.
+    ordered.  Pairs that share no period have NULL distances and 0 periods.
+    The trend leaves out each panel's own first period, or ``first_period``.
     """
-    strategy = choose_strategy(panel, strategy, broadcast_max_rows)
-    diffs = first_difference(panel, keys)
-    a = diffs.select(*keys, "time", F.col("geography").alias(GA), F.col("value").alias("va"), F.col("diff").alias("da"))
-    b = diffs.select(*keys, "time", F.col("geography").alias(GB), F.col("value").alias("vb"), F.col("diff").alias("db"))
-    if strategy == "broadcast":
-        b = F.broadcast(b)
-    joined = a.join(b, [*keys, "time"], "inner").where(F.col(GA) < F.col(GB))
-
-    gap = F.col("va") - F.col("vb")
-    tgap = F.col("da") - F.col("db")
+    keys = list(keys)
+    series = series_points(panel, keys)
     if first_period is None:
-        trend_term, trend_count = tgap * tgap, F.lit(None)
+        series = join_panel_values(series, first_periods(panel, keys), keys)
     else:
-        keep = F.col("time") != F.lit(first_period)
-        trend_term, trend_count = F.when(keep, tgap * tgap), F.count(F.when(keep, F.lit(1)))
-    agg = joined.groupBy(*keys, GA, GB).agg(
-        strict_sum(gap * gap).alias("level_distance"),
-        F.count(F.lit(1)).alias("level_periods"),
-        F.sum(trend_term).alias("_trend_sum"),
-        trend_count.alias("_trend_count"),
-        F.min("time").alias("_first_shared"),
-    )
-    if first_period is None:
-        firsts = first_periods(panel, keys)
-        agg = agg.join(firsts, list(keys), "inner") if keys else agg.crossJoin(F.broadcast(firsts))
-        periods = F.col("level_periods") - (F.col("_first_shared") == F.col("first_time")).cast("long")
-    else:
-        periods = F.col("_trend_count")
-    dist = agg.select(
-        *keys,
-        GA,
-        GB,
-        "level_distance",
-        "level_periods",
-        F.when(periods > 0, F.col("_trend_sum")).alias("trend_distance"),
-        periods.cast("long").alias("trend_periods"),
-    )
-    out = geo_pairs(distinct_geos(panel, keys), keys).join(dist, [*keys, GA, GB], "left").select(
-        *keys,
-        GA,
-        GB,
-        "level_distance",
-        F.coalesce("level_periods", F.lit(0)).alias("level_periods"),
-        "trend_distance",
-        F.coalesce("trend_periods", F.lit(0)).alias("trend_periods"),
-    )
+        series = series.withColumn("first_time", F.lit(first_period).cast("long"))
+    halves = tiles(series, keys, tile, "geography").where("_bi <= _bj")
+    ddl = f"{key_schema(series, keys)}{GA} string, {GB} string, level_distance double, level_periods long, trend_distance double, trend_periods long"
+    out = tile_groups(halves, keys).applyInArrow(_distance_kernel(keys), ddl)
     return mirror_pairs(out) if ordered else out
 
 

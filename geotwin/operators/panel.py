@@ -51,6 +51,11 @@ def bind_panel(
     return out
 
 
+def join_panel_values(df: DataFrame, per_panel: DataFrame, keys: Keys = (), how: str = "inner") -> DataFrame:
+    """Attach one row of values per panel (a single row, broadcast, when there are no keys)."""
+    return df.join(per_panel, list(keys), how) if keys else df.crossJoin(F.broadcast(per_panel))
+
+
 def validate_panel(panel: DataFrame, keys: Keys = ()) -> None:
     """Raise ValueError if a panel key is NULL or a cell appears twice.
 

@@ -19,16 +19,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotwin.functions.expressions import round_score
-from geotwin.operators.distances import BROADCAST_MAX_ROWS, GA, GB, pair_distances
+from geotwin.functions.expressions import RELATIVE_SD_FLOOR, round_score
+from geotwin.operators.distances import GA, GB, pair_distances
 from geotwin.operators.pairs import pair_balance, pair_label, pair_volumes
-from geotwin.operators.panel import geo_volume
+from geotwin.operators.panel import bind_panel, geo_volume
 
 Keys = Sequence[str]
 
-# A standard deviation below this fraction of |mean| is rounding noise: treat it as 0.
-RELATIVE_SD_FLOOR = 1e-12
-
 
 def add_zscores(
     df: DataFrame,
@@ -73,19 +70,23 @@ def pair_scores(
     panel: DataFrame,
     keys: Keys = (),
     first_period=None,
-    strategy: str = "auto",
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
     digits: int | None = None,
+    time: str | int = "time",
+    geography: str | int = "geography",
+    value: str | int = "value",
 ) -> DataFrame:
     """The pair score table: one row per unordered pair of each panel.
 
+    ``time``, ``geography`` and ``value`` name the columns with those roles,
+    or give their positions, so any long table can be scored as it is.
     Columns: ``*keys, geography_combo, geography_a, geography_b,
     geography_a_volume, geography_b_volume, min_geography_vol, pair_size,
     vol_diff_metric, parallelism_metric``.  Pairs with no shared period
     stay, with NULL scores.  Filters applied afterwards do not change the
     scores, which are relative to all pairs of the panel.
     """
-    dist = pair_distances(panel, keys, first_period, False, strategy, broadcast_max_rows)
+    panel = bind_panel(panel, time, geography, value, keys)
+    dist = pair_distances(panel, keys, first_period)
     scored = add_zscores(
         dist, {"level_distance": "vol_diff_metric", "trend_distance": "parallelism_metric"}, keys, False, digits
     )

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from geotwin.plans.account_panel import CELL
 
+# Batch ids start at 0; a snapshot has a number that no batch can take.
+SNAPSHOT = -1
+
 STATE_COLUMNS = [*CELL, "value", "report_id", "reported_at"]
 
 
@@ -33,6 +36,12 @@ def latest_per_cell(rows: DataFrame) -> DataFrame:
 
 def merge_batch(batch: DataFrame, table_path: str, batch_id: int) -> None:
     """Merge one batch of reports (rows without a geography are skipped)."""
+    if batch_id < 0:
+        raise ValueError("batch ids start at 0")
+    _write_part(batch, table_path, batch_id)
+
+
+def _write_part(batch: DataFrame, table_path: str, batch_id: int) -> None:
     rows = batch.where(F.col("geography").isNotNull()).select(*STATE_COLUMNS)
     (
         latest_per_cell(rows)
@@ -50,9 +59,10 @@ def current_state(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, table_path: str, snapshot_id: int) -> None:
-    """Write the current state as batch ``snapshot_id`` into a new table folder.
+    """Write the current state as the snapshot of a new table folder.
 
     The new folder is ``<table_path>-<snapshot_id>``; the caller switches
-    to it once the write has finished.  Nothing is deleted.
+    to it once the write has finished.  Nothing is deleted, and a batch that
+    is replayed into the new folder leaves the snapshot as it is.
     """
-    merge_batch(current_state(spark, table_path), f"{table_path}-{snapshot_id}", snapshot_id)
+    _write_part(current_state(spark, table_path), f"{table_path}-{snapshot_id}", SNAPSHOT)

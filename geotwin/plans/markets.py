@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geotwin.operators.arrays import difference_points
-from geotwin.operators.blocked import blocked_trend_top_k
-from geotwin.operators.distances import GA, GB, pair_distances
+from geotwin.operators.blocked import TILE, blocked_trend_top_k
 from geotwin.operators.panel import bind_panel
 from geotwin.operators.ranking import top_k_by
 from geotwin.operators.rolling import rolling_pair_scores
@@ -60,45 +59,21 @@ def pair_scores_by_window(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# Above this many entities in one panel the blocked plan replaces the self-join.
-BLOCKED_FROM = 2_000
-
-
-def best_controls(
-    panel: DataFrame, entity: str, keys: list[str], k: int, partner: str, strategy: str = "auto"
-) -> DataFrame:
+def best_controls(panel: DataFrame, entity: str, keys: list[str], k: int, partner: str, tile: int = TILE) -> DataFrame:
     """The k partners of each entity with the smallest trend distance.
 
     ``panel`` has ``*keys, week, <entity>, leads`` with a bigint entity id;
     partners come from the same ``keys`` group, and ties go to the smaller
-    partner id.  ``strategy="blocked"`` scores tiles of entities with the
-    blocked kernel and keeps k candidates per tile, so a large market costs
-    ``entities x blocks`` shuffled rows; ``"join"`` runs the all-pairs
-    self-join, which shuffles ``pairs x weeks`` rows; ``"auto"`` picks the
-    join while the largest panel has at most ``BLOCKED_FROM`` entities.
+    partner id.  Pairs without a common week after the panel's first come
+    last, with a NULL distance.  Tiles of entities keep k candidates each, so
+    a large market costs ``entities x blocks`` shuffled rows.
     """
     p = bind_panel(panel, "week", entity, "leads", keys=keys)
-    if strategy == "auto":
-        sizes = p.groupBy(*keys).agg(F.count_distinct("geography").alias("_n"))
-        largest = sizes.agg(F.max("_n")).first()[0] or 0
-        strategy = "join" if largest <= BLOCKED_FROM else "blocked"
-    order = [F.col("trend_distance").asc_nulls_last(), F.col(partner)]
-    if strategy == "blocked":
-        vectors = difference_points(p, keys).select(*keys, F.col("geography").cast("long").alias("sid"), "n", "idx", "d")
-        d = blocked_trend_top_k(vectors, keys, k).select(
-            *keys, F.col("sid_a").alias(entity), F.col("sid_b").alias(partner), "trend_distance"
-        )
-        top = top_k_by(d, [entity], order, k)
-    elif strategy == "join":
-        d = pair_distances(p, keys, ordered=True).select(
-            *keys,
-            F.col(GA).cast("long").alias(entity),
-            F.col(GB).cast("long").alias(partner),
-            "trend_distance",
-        )
-        top = top_k_by(d, [entity], order, k, salt_col=partner)
-    else:
-        raise ValueError(f"unknown strategy {strategy!r}")
+    vectors = difference_points(p, keys).select(*keys, F.col("geography").cast("long").alias("sid"), "n", "idx", "d")
+    d = blocked_trend_top_k(vectors, keys, k, tile).select(
+        *keys, F.col("sid_a").alias(entity), F.col("sid_b").alias(partner), "trend_distance"
+    )
+    top = top_k_by(d, [*keys, entity], [F.col("trend_distance").asc_nulls_last(), F.col(partner)], k)
     return top.select(entity, F.col("rank").cast("int").alias("rank"), partner, *keys, "trend_distance")
 
 
@@ -120,9 +95,7 @@ def area_pair_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The full pair table behind the area shortlists: level closeness and
     parallel trends of the weekly leads, standardised over the pairs of
-    each market.  Areas are compared only within their market, so the
-    self-join runs on (market, week) and a market's statistics are one
-    partial aggregate.
+    each market.
     """
     areas = read_table(spark, source_dir, "postal_areas")
     panel = area_week_leads(read_table(spark, source_dir, "lead_events"), areas).join(
@@ -162,6 +135,7 @@ def _arm_series(geo_tests: DataFrame, market_panel: DataFrame, n_weeks: int):
     )
     weekly = (
         assigned.select("test_id", "market_id", "arm")
+        .distinct()
         .join(market_panel.select("market_id", "week", "leads"), "market_id")
         .groupBy("test_id", "arm", "week")
         .agg(F.sum("leads").cast("double").alias("v"))

@@ -45,6 +45,18 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(source_dir, f"{name}.parquet"))
 
 
+def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet table ``name`` as a file stream, be it one file or a folder of part files.
+
+    Files that land in the folder later are read by later micro-batches.
+    """
+    reader = spark.readStream.schema(spark.read.parquet(os.path.join(source_dir, f"{name}.parquet")).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # File streams take a single file only where the path is a pattern.
+    return reader.parquet(os.path.join(source_dir, f"{name}.parque[t]"))
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for tables and checkpoints that every executor can reach.
 

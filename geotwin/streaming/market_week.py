@@ -24,7 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from geotwin.plans.events import event_facts
-from geotwin.session import work_dir
+from geotwin.session import stream_table, work_dir
 
 
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -75,17 +75,12 @@ def start_market_week_leads(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start the stream of the files ``<table_name>.parquet`` under ``source_dir``; returns the query.
+    """Start the stream of the table ``<table_name>.parquet`` under ``source_dir``; returns the query.
 
-    New files that land in ``source_dir`` under that name (or, for a
-    folder-shaped table, inside it) are picked up by later micro-batches.
+    Files that land in a folder-shaped table are picked up by later micro-batches.
     """
-    schema = spark.read.parquet(f"{source_dir}/{table_name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table_name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (
-        reader.parquet(source_dir)
+        stream_table(spark, source_dir, table_name, max_files_per_trigger)
         .writeStream.foreachBatch(lambda batch, batch_id: apply_event_batch(batch, batch_id, table_path))
         .option("checkpointLocation", checkpoint_path)
     )

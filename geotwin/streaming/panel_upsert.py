@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from geotwin.plans import cell_store
-from geotwin.session import work_dir
+from geotwin.session import stream_table, work_dir
 
 
 def start_panel_upsert(
@@ -25,14 +25,10 @@ def start_panel_upsert(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start the stream of the files ``<table_name>.parquet`` under ``source_dir``; returns the query."""
-    schema = spark.read.parquet(f"{source_dir}/{table_name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table_name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
+    """Start the stream of the table ``<table_name>.parquet`` under ``source_dir``; returns the query."""
     writer = (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: cell_store.merge_batch(batch, table_path, batch_id))
+        stream_table(spark, source_dir, table_name, max_files_per_trigger)
+        .writeStream.foreachBatch(lambda batch, batch_id: cell_store.merge_batch(batch, table_path, batch_id))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -32,9 +32,8 @@ def scores_of(df):
     return {(r["geography_a"], r["geography_b"]): r for r in df.collect()}
 
 
-@pytest.mark.parametrize("strategy", ["broadcast", "shuffle"])
-def test_f2_scores(spark, strategy):
-    got = scores_of(pair_scores(panel_df(spark, F2), strategy=strategy))
+def test_f2_scores(spark):
+    got = scores_of(pair_scores(panel_df(spark, F2)))
     assert set(got) == set(F2_EXPECTED)
     for k, (mn, ratio, _, _, vol, par) in F2_EXPECTED.items():
         r = got[k]
@@ -162,3 +161,31 @@ def test_scores_unchanged_by_scaling_and_constant_shift(spark):
     d0 = {(r["geography_a"], r["geography_b"]): r["trend_distance"] for r in pair_distances(panel_df(spark, F2)).collect()}
     d1 = {(r["geography_a"], r["geography_b"]): r["trend_distance"] for r in pair_distances(panel_df(spark, shifted)).collect()}
     assert d0 == d1
+
+
+def test_columns_by_name_or_position(spark):
+    plain = panel_df(spark, F2)
+    named = plain.toDF("week", "state", "leads")
+    want = scores_of(pair_scores(plain))
+    assert scores_of(pair_scores(named, time="week", geography="state", value="leads")) == want
+    assert scores_of(pair_scores(named, time=0, geography=1, value=2)) == want
+
+
+def test_tile_size_changes_nothing(spark):
+    # Gaps, a missing value and a geography that starts late.
+    df = panel_df(spark, dict(F2, Dune=[5, None, 4, 11]), drop={(1, "Cedar"), (3, "Ash"), (1, "Birch"), (2, "Birch")})
+    tables = [sorted(pair_distances(df, tile=tile).collect(), key=str) for tile in (1, 2, 1024)]
+    assert len(tables[0]) == 10 and tables[0] == tables[1] == tables[2]
+
+
+def test_best_controls_put_pairs_with_only_the_first_week_last(spark):
+    from geotwin.plans.markets import best_controls
+
+    series = {1: {1: 5, 2: 7, 3: 6}, 2: {1: 4}, 3: {1: 9, 2: 30, 3: 2}, 4: {2: 8, 3: 7}}
+    rows = [(w, m, v) for m, s in series.items() for w, v in s.items()]
+    df = spark.createDataFrame(rows, "week int, market_id long, leads long")
+    for tile in (1, 2, 1024):
+        got = {(r["market_id"], r["rank"]): (r["other"], r["trend_distance"]) for r in best_controls(df, "market_id", [], 3, "other", tile).collect()}
+        # Changes from week 2 on: 1 has 2, -1; 3 has 21, -28; 4 has 0, -1.
+        assert [got[(1, k)] for k in (1, 2, 3)] == [(4, 4.0), (3, 19.0**2 + 27.0**2), (2, None)]
+        assert [got[(2, k)] for k in (1, 2, 3)] == [(1, None), (3, None), (4, None)]

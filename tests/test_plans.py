@@ -1,4 +1,4 @@
-"""Plan checks: the pair scores stay JVM-side and never window over a whole table."""
+"""Plan checks: windows stay within a panel, and tile kernels are spread over all tasks."""
 
 import io
 from contextlib import redirect_stdout
@@ -15,22 +15,21 @@ def _plan(df):
     return buf.getvalue()
 
 
-def test_pair_scores_plan_has_no_python_and_no_global_window(spark):
+def test_pair_scores_plan_has_no_global_window(spark):
     rows = [(k, w, g, float(v)) for k in (1, 2) for g, vs in F2.items() for w, v in zip((1, 2, 3, 4), vs)]
     panel = spark.createDataFrame(rows, "account_id bigint, time bigint, geography string, value double")
-    df = pair_scores(panel, ["account_id"], strategy="broadcast")
+    df = pair_scores(panel, ["account_id"])
     df.collect()
     plan = _plan(df)
-    assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+    assert "EvalPython" not in plan and "SortMergeJoin [time" not in plan
     for line in plan.splitlines():
         if "Window [" in line:
             assert "windowspecdefinition(account_id" in line, line
 
 
-def test_keyless_panel_plan_broadcasts_single_row_statistics(spark):
-    df = pair_scores(panel_df(spark, F2), strategy="broadcast")
-    df.collect()
-    assert "EvalPython" not in _plan(df)
+def test_keyless_panel_joins_only_single_rows_without_keys(spark):
+    plan = _plan(pair_scores(panel_df(spark, F2)))
+    assert "CartesianProduct" not in plan and "FlatMapGroupsInArrow" in plan
 
 
 def test_tile_kernels_read_one_fixed_count_repartition(spark):
