@@ -102,3 +102,13 @@ def test_row_top_k_breaks_ties_by_partner():
     partner = np.array([10, 30, 20, 5, 1])
     rows, cols = B._row_top_k(key, partner, 3)
     assert list(zip(rows.tolist(), cols.tolist())) == [(0, 2), (0, 1), (0, 0), (1, 2)]
+
+
+def test_groups_of_four_on_a_panel_without_keys(spark):
+    rows = [(w, f"g{i}", float((i * i * 7 + w * 3 * i) % 11)) for i in range(8) for w in range(1, 6)]
+    panel = spark.createDataFrame(rows, "time long, geography string, value double")
+    got = G.best_control_groups(panel, k=4, top=1).collect()
+    full = G.group_parallelism(panel, k=4, disjoint=True).collect()
+    # Eight geographies: each group of four has one partner without a common member.
+    assert len(got) == len(full) == 70
+    assert {(r["group"], r["control_group"], r["trend_distance"]) for r in got} == {(r["group_a"], r["group_b"], r["trend_distance"]) for r in full}
