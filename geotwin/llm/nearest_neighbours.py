@@ -4,18 +4,24 @@ Vectors are turned by fast pseudo-rotations (random signs and a Hadamard
 transform, three times) and assigned to the nearest signed axis.  Each table
 has a rotation of its own.  A query looks into the buckets of its nearest few
 axes in every table, and what it finds there is ranked by the exact product.
+
+Buckets tell directions only, so vectors are first parted into bands of similar
+length, each with buckets of its own.  Where a query finds too few in a band's
+buckets, it is multiplied with the whole band.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from geotwin.llm.storage import WorkTables
+
 TABLES = 16
 #: Buckets that a query looks into in each table.
 PROBES = 6
@@ -44,31 +50,30 @@ def axis_scores(x: np.ndarray, table: int) -> np.ndarray:
     return np.concatenate([x, -x], axis=1)
 
 
-def _placer(probes: int, tables: int, longest: float | None):
-    """Rows (bucket, id, vector) for the nearest ``probes`` axes in every table."""
+def _placer(probes: int, tables: int, stride: int):
+    """Rows (bucket, id, vector) for the nearest ``probes`` axes in every table of every band in a row's ``bands``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin in range(0, len(batch), 1000):
                 part = batch.slice(begin, 1000)
                 x = part.column(1).flatten().to_numpy().astype(np.float64).reshape(len(part), -1)
-                norms = np.linalg.norm(x, axis=1)
-                unit = x / norms[:, None]
-                if longest is not None:
-                    # One more coordinate makes all vectors equally long, so nearest is again of largest product.
-                    share = np.ones(len(x)) if probes > 1 else norms / longest
-                    unit = np.column_stack([unit * share[:, None], np.sqrt(np.maximum(0, 1 - share**2))])
+                bands = part.column(2).flatten().to_numpy().reshape(len(part), -1)
+                unit = x / np.linalg.norm(x, axis=1)[:, None]
                 for table in range(tables):
                     scores = axis_scores(unit, table)
-                    axes = np.argpartition(-scores, probes - 1, axis=1)[:, :probes]
-                    rows = pa.array(np.repeat(np.arange(len(part)), probes))
-                    yield pa.record_batch([pa.array(axes.ravel() + table * scores.shape[1], pa.int64()), part.column(0).take(rows), part.column(1).take(rows)], names=["bucket", "id", "vector"])
+                    nearest = min(probes, scores.shape[1])
+                    axes = np.argpartition(-scores, nearest - 1, axis=1)[:, :nearest]
+                    rows = pa.array(np.repeat(np.arange(len(part)), nearest))
+                    for band in bands.T:
+                        buckets = axes + (band[:, None] * tables + table) * stride
+                        yield pa.record_batch([pa.array(buckets.ravel(), pa.int64()), part.column(0).take(rows), part.column(1).take(rows)], names=["bucket", "id", "vector"])
 
     return run
 
 
 def _ranker(k: int):
-    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+    def run(key: tuple[pa.Scalar, ...], left: pa.Table, right: pa.Table) -> pa.Table:
         found: list[np.ndarray] = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         if len(left) and len(right):
             queries, vectors = (t.column("vector").combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(t), -1) for t in (left, right))
@@ -86,11 +91,32 @@ def _ranker(k: int):
             q, v, exact = q[order], v[order], exact[order]
             keep = np.arange(len(q)) - np.searchsorted(q, q) < k
             found = [query_ids[q[keep]], ids[v[keep]], exact[keep]]
-        return pa.table({"query_id": pa.array(found[0], pa.int64()), "vec_id": pa.array(found[1], pa.int64()), "score": found[2]})
+        bucket = np.full(len(found[0]), key[0].as_py())
+        return pa.table({"bucket": pa.array(bucket, pa.int64()), "query_id": pa.array(found[0], pa.int64()), "vec_id": pa.array(found[1], pa.int64()), "score": found[2]})
 
     return run
 
 
+def _search(asked: DataFrame, placed: DataFrame, k: int) -> DataFrame:
+    """The ``k`` largest products of each query in each part of its buckets; both tables have rows (bucket, id, vector)."""
+
+    def parts(df: DataFrame, size: int, name: str) -> DataFrame:
+        # One row for each bucket: twice the width for every table of a band.
+        return F.broadcast(df.groupBy("bucket").agg(F.ceil(F.count("*") / size).cast("int").alias(name)))
+
+    vector_parts, query_parts = parts(placed, PART_VECTORS, "v_parts"), parts(asked, PART_QUERIES, "q_parts")
+
+    def tiled(df: DataFrame, own: str, other: str) -> DataFrame:
+        df = df.join(vector_parts, "bucket").join(query_parts, "bucket")
+        return df.withColumn(own[0], F.pmod(F.xxhash64("id"), F.col(own)).cast("int")).withColumn(other[0], F.explode(F.sequence(F.lit(0), F.col(other) - 1))).select("bucket", "v", "q", "id", "vector")
+
+    return (
+        tiled(asked, "q_parts", "v_parts").groupBy("bucket", "v", "q")
+        .cogroup(tiled(placed, "v_parts", "q_parts").groupBy("bucket", "v", "q"))
+        .applyInArrow(_ranker(k), "bucket long, query_id long, vec_id long, score double")
+    )
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", k: int = NEIGHBOURS, tables: int = TABLES, probes: int = PROBES
 ) -> DataFrame:
@@ -100,7 +126,8 @@ def nearest_neighbours(
     never finds the vector of its own id.  Ties go to the smaller id.  Vectors
     that are null, zero, of another length than most queries' first one, or
     hold a null, NaN or infinite component take no part.  Rows that repeat an id
-    are vectors of their own.  A query with fewer candidates has fewer rows.
+    are vectors of their own.  Only where fewer than ``k`` vectors take part does a
+    query have fewer rows.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -110,33 +137,40 @@ def nearest_neighbours(
         return rows.select(F.col(id_col).cast("long").alias("id"), v.alias("vector"))
 
     vectors, queries = usable(vectors), usable(queries)
-    width = vectors.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "width").first()
-    if width is not None:
-        vectors, queries = (df.filter(F.size("vector") == width["width"]) for df in (vectors, queries))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
-    shortest, longest = vectors.agg(F.min(norm), F.max(norm)).first()
-    longest = None if longest is None or longest - shortest < 1e-6 * longest else longest
-
-    kind = vectors.schema["vector"].dataType.simpleString()
-    placed = vectors.mapInArrow(_placer(1, tables, longest), f"bucket long, id long, vector {kind}")
-    asked = queries.mapInArrow(_placer(probes, tables, longest), f"bucket long, id long, vector {kind}")
-
-    def parts(df: DataFrame, size: int, name: str) -> DataFrame:
-        # One row for each bucket: twice the width for every table.
-        return F.broadcast(df.groupBy("bucket").agg(F.ceil(F.count("*") / size).cast("int").alias(name)))
-
-    vector_parts, query_parts = parts(placed, PART_VECTORS, "v_parts"), parts(asked, PART_QUERIES, "q_parts")
-
-    def tiled(df: DataFrame, own: str, other: str) -> DataFrame:
-        df = df.join(vector_parts, "bucket").join(query_parts, "bucket")
-        return df.withColumn(own[0], F.pmod(F.xxhash64("id"), F.col(own)).cast("int")).withColumn(other[0], F.explode(F.sequence(F.lit(0), F.col(other) - 1))).select("bucket", "v", "q", "id", "vector")
-
-    found = (
-        tiled(asked, "q_parts", "v_parts").groupBy("bucket", "v", "q")
-        .cogroup(tiled(placed, "v_parts", "q_parts").groupBy("bucket", "v", "q"))
-        .applyInArrow(_ranker(k), "query_id long, vec_id long, score double")
-    )
-    # Several tables may find one pair; it then has one dense rank.
-    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.dense_rank().over(nearest)).filter(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score").distinct()
+    widths = vectors.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("n"), F.max(norm).alias("longest"))
+    most = widths.orderBy(F.desc("n"), "width").first()
+    width, longest = (most["width"], most["longest"]) if most else (0, 1.0)
+    vectors, queries = (df.filter(F.size("vector") == width) for df in (vectors, queries))
+    # Lengths in a band differ by a factor of 2 at most; the margin keeps equally long vectors in one.
+    vectors = vectors.withColumn("band", F.floor(F.log2(F.lit(longest * (1 + 1e-6)) / norm)).cast("long"))
+    sizes = {r["band"]: r["count"] for r in vectors.groupBy("band").count().collect()}
+    # Bands that one task multiplies at once need no buckets.
+    hashed = [band for band, n in sizes.items() if n > PART_VECTORS]
+    # Signed axes of a table.
+    stride = 2 << max(width - 1, 0).bit_length()
+    band_of = F.expr(f"bucket div {tables * stride}")
+
+    def nearest_by(found: DataFrame, *keys: str) -> DataFrame:
+        # Several tables may find one pair; it then has one dense rank.
+        nearest = Window.partitionBy(*keys).orderBy(F.desc("score"), "vec_id")
+        ranked = found.withColumn("rank", F.dense_rank().over(nearest)).filter(F.col("rank") <= k)
+        return ranked.select(*keys, "rank", "vec_id", "score").distinct()
+
+    whole = vectors.select((F.col("band") * tables * stride).alias("bucket"), "id", "vector")
+
+    def listed(bands: Iterable[int]) -> Column:
+        return F.array(*map(F.lit, bands)).cast("array<long>")
+
+    asked = queries.select(F.explode(listed(sizes)).alias("band"), "id", "vector")
+    found = None
+    if hashed:
+        rows = f"bucket long, id long, vector {vectors.schema['vector'].dataType.simpleString()}"
+        placed = vectors.filter(F.col("band").isin(*hashed)).select("id", "vector", F.array("band")).mapInArrow(_placer(1, tables, stride), rows)
+        probed = queries.select("id", "vector", listed(hashed)).mapInArrow(_placer(probes, tables, stride), rows)
+        found = nearest_by(_search(probed, placed, k).withColumn("band", band_of), "query_id", "band")
+        found = WorkTables(vectors.sparkSession, "nearest-neighbours").store(found)
+        served = found.groupBy(F.col("query_id").alias("id"), "band").agg(F.count("*").alias("n")).filter(F.col("n") >= k)
+        asked = asked.join(served, ["id", "band"], "left_anti")
+    rest = _search(asked.select((F.col("band") * tables * stride).alias("bucket"), "id", "vector"), whole, k).drop("bucket")
+    return nearest_by(rest if found is None else rest.unionByName(found.select(rest.columns)), "query_id")

@@ -27,6 +27,29 @@ def test_neighbours_reach_brute_force(spark):
     assert len(by_query) == 30 and np.mean(recall) >= 0.9
 
 
+def test_one_long_vector_hides_no_neighbours(spark, monkeypatch):
+    # Small blocks, so that this table is large enough for buckets.
+    monkeypatch.setattr(nearest_neighbours, "PART_VECTORS", 256)
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(1500, 64))
+    x[7] *= 100
+    x[1400:] *= 0.01
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 30 = 0")).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    best = {q: set(np.argsort(-np.where(np.arange(len(x)) == q, -np.inf, x @ x[q]))[:20]) for q in range(0, 1500, 30)}
+    assert found.keys() == best.keys() and all(len(ids) == 20 for ids in found.values())
+    assert np.mean([len(best[q] & found[q]) / 20 for q in best]) >= 0.9
+
+
+def test_small_tables_are_searched_whole(spark):
+    x = np.random.default_rng(9).normal(size=(30, 64))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours.nearest_neighbours(vectors, vectors, k=40).groupBy("query_id").count().collect()
+    assert len(found) == 30 and {r["count"] for r in found} == {29}
+
+
 def test_quality_network_tells_stuttering_text(spark):
     rng = random.Random(6)
 
