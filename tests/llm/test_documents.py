@@ -138,6 +138,23 @@ def test_page_text(spark):
     assert texts == {0: "T&C\nOne two three four\nFive", 1: "first own text", 2: "second own text", 3: "this long line of words stands on every page of the host", 4: "", 5: ""}
 
 
+@pytest.mark.parametrize(
+    "page, blocks",
+    [
+        ("<div class='layout has-sidebar'><div class=sidebar>no</div><article>Text</article></div>", ["Text"]),
+        ("<div class='page-header share'><div class=share><main>Text</main></div>no</div>", ["Text"]),
+        ("<form><nav>no</nav><article class='post share'>Text</article></form>", ["Text"]),
+        ("<article>Text</article><div id=comments><article>no</article></div>", ["Text"]),
+        ("<p>One<p class='notice'>no<p>Two<p>Three", ["One", "Two", "Three"]),
+        ("<div><p class=notice>no</div>One", ["One"]),
+        ("<ul><li class=share>no<ul><li>no</ul>no<li>One</ul>Two", ["One", "Two"]),
+        ("<div class=ad>no<div>no</div></section>no</div>One", ["One"]),
+    ],
+)
+def test_only_boilerplate_elements_are_dropped(page, blocks):
+    assert page_text.page_blocks(page)[0] == blocks
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_pieces_and_tokens(spark):
     import sentencepiece
