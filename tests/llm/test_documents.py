@@ -138,6 +138,17 @@ def test_page_text(spark):
     assert texts == {0: "T&C\nOne two three four\nFive", 1: "first own text", 2: "second own text", 3: "this long line of words stands on every page of the host", 4: "", 5: ""}
 
 
+def test_what_few_pages_share_stays(spark):
+    menu, twice = "this menu stands on every single page of the host", "an article that the host has published on two of its pages"
+    own = [f"text of page {i}" for i in range(6)]
+    pages = [("http://a.x/", f"<p>{menu}<p>{own[i]}" + f"<h2>Summary</h2><p>{twice}" * (i < 2)) for i in range(6)]
+    pages += [(None, f"<p>{menu}<p>{own[i]}") for i in range(3)]
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in page_text.extract_text(df).collect()}
+    assert [texts[i] for i in range(6)] == [f"{t}\nSummary\n{twice}" if i < 2 else t for i, t in enumerate(own)]
+    assert [texts[i] for i in range(6, 9)] == [f"{menu}\n{t}" for t in own[:3]]
+
+
 @pytest.mark.parametrize(
     "page, blocks",
     [
