@@ -2,7 +2,8 @@
 
 Patterns find candidates.  How many owners and repositories hold the same value
 then tells a credential that someone left in a text from an example that many
-have copied.  Values are compared by SHA-256, so no table holds them in clear.
+have copied.  A random-looking value is an example only where it is widely
+copied, by different texts: copies of one text say nothing new.  Values are compared by SHA-256, so no table holds them in clear.
 All of it is Spark expressions.
 """
 
@@ -23,8 +24,10 @@ KINDS = [
     ("opaque", r"[A-Za-z0-9+/_-]{24,}", 0, 24),
 ]
 BASE_KINDS = ("assign", "access", "hex")
-#: A value held by more owners than this is a copied example.
+#: A value that doesn't look random is a copied example when more owners than this hold it.
 LIVE_OWNERS = 2
+#: Any value is one when different texts of more owners, or of more repositories, hold it.
+COPIED_OWNERS, COPIED_REPOSITORIES = 10, 100
 #: A live value has at least so many different characters; placeholders such as xxxxxxxx have fewer.
 LIVE_CHARACTERS = 6
 MASK = "[secret]"
@@ -34,8 +37,22 @@ def _looks_random(value: Column) -> Column:
     return value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]")
 
 
+def _mixes_digits(value: Column) -> Column:
+    """Whether letters and digits take turns at least three times, as in keys but hardly in words."""
+    return value.rlike("[A-Za-z][0-9]+[A-Za-z]+[0-9]|[0-9][A-Za-z]+[0-9]+[A-Za-z]")
+
+
+def _uses(found: DataFrame, owners: str, repositories: str) -> DataFrame:
+    """For each value, how many owners and repositories hold it."""
+    return (
+        found.groupBy("value_sha256", "owner", "repository").agg(F.lit(1).alias("one"))
+        .groupBy("value_sha256", "owner").agg(F.count("repository").alias("n"))
+        .groupBy("value_sha256").agg(F.count("owner").alias(owners), F.sum("n").alias(repositories))
+    )
+
+
 def secret_candidates(docs: DataFrame, id_col: str, text_col: str, owner_col: str, repository_col: str) -> DataFrame:
-    """One row for each match: kind, code point range of the match, and the value's hash and variety."""
+    """One row for each match: kind, code point range of the match, and the value's hash, variety and whether it looks random."""
     text = F.col("text")
     rows = docs.select(
         F.col(id_col).alias("doc_id"),
@@ -76,6 +93,7 @@ def secret_candidates(docs: DataFrame, id_col: str, text_col: str, owner_col: st
         (F.col("end") - F.col("width")).alias("start"), "end",
         F.sha2("value", 256).alias("value_sha256"),
         F.size(F.array_distinct(F.split("value", ""))).alias("variety"),
+        ((F.col("kind_no") > 0) | _mixes_digits(F.col("value")) | _looks_random(F.col("value"))).alias("random"),
     )
 
 
@@ -95,12 +113,12 @@ def find_secrets(
     repository counts as none.  Null and empty texts hold nothing.
     """
     found = secret_candidates(docs, id_col, text_col, owner_col, repository_col)
-    use = (
-        found.groupBy("value_sha256", "owner", "repository").agg(F.lit(1).alias("one"))
-        .groupBy("value_sha256", "owner").agg(F.count("repository").alias("n"))
-        .groupBy("value_sha256").agg(F.count("owner").alias("n_owners"), F.sum("n").alias("n_repositories"))
-    )
-    found = found.join(use, "value_sha256").withColumn("live", (F.col("n_owners") <= live_owners) & (F.col("variety") >= LIVE_CHARACTERS))
+    # Equal texts count as one, of one owner.
+    texts = found.groupBy("value_sha256", "content").agg(F.min("owner").alias("owner"), F.min("repository").alias("repository"))
+    use = _uses(found, "n_owners", "n_repositories").join(_uses(texts, "text_owners", "text_repositories"), "value_sha256")
+    copied = (F.col("text_owners") > COPIED_OWNERS) | (F.col("text_repositories") > COPIED_REPOSITORIES)
+    few = F.col("random") | (F.col("n_owners") <= live_owners)
+    found = found.join(use, "value_sha256").withColumn("live", few & ~copied & (F.col("variety") >= LIVE_CHARACTERS))
     found = found.filter(F.col("live") | (F.col("kind_no") < len(BASE_KINDS)))
     kind = F.element_at(F.array(*[F.lit(k) for k, *_ in KINDS]), F.col("kind_no") + 1)
     entry = F.struct("start", "kind_no", "end", kind.alias("kind"), "value_sha256", "n_owners", "n_repositories", "live")

@@ -89,6 +89,19 @@ def test_secrets_are_placed_by_owner_and_masked(spark):
     assert masked.count() == 7
 
 
+def test_random_secrets_are_live_unless_widely_copied(spark):
+    # All values are made up for the test.
+    copied, shared, spread, hot = "token=9f8e7d6c5b4a39281706", "token=1a2b3c4d5e6f70819203", "token=0c1d2e3f4a5b60718293", "token=7b6a5f4e3d2c1b0a9988"
+    opaque = "q7RtY2mZx9LpW4sVb8NcK3dF"
+    rows = [(f"{copied} {opaque}", f"s{i}") for i in range(30)] + [(f"page {i} {shared}", f"s{i}") for i in range(4)]
+    rows += [(f"page {i} {spread}", f"s{i}") for i in range(12)] + [(f"page {i} {hot}", "s0") for i in range(120)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, source string")
+    texts = {r.doc_id: r.text for r in secret_scan.mask_secrets(docs).collect()}
+    assert {texts[i] for i in range(30)} == {"[secret] [secret]"}
+    assert [texts[i] for i in range(30, 34)] == [f"page {i} [secret]" for i in range(4)]
+    assert all(texts[i] == rows[i][0] for i in range(34, len(rows)))
+
+
 def test_maximal_segments_equal_recursive_definition():
     def recursive(scores, offset=0):
         sums = list(itertools.accumulate(scores, initial=0))
