@@ -116,7 +116,8 @@ def _scanned(texts: pa.Array, model: ToxicityModel) -> Iterator[tuple[int, list[
         words = find_words(part, bounds[i : j + 1] - bounds[i], ALPHANUMERIC)
         scores = word_scores(model, *_counters(part, words))
         # A word said again at once adds nothing.
-        scores[1:][words.codes[1:] == words.codes[:-1]] = -DRIFT
+        text = words.text_of()
+        scores[1:][(words.codes[1:] == words.codes[:-1]) & (text[1:] == text[:-1])] = -DRIFT
         for k in range(j - i):
             a, b = words.first[k], words.first[k + 1]
             offset = bounds[i + k] - bounds[i]

@@ -128,6 +128,9 @@ def test_toxicity_finds_the_passage(spark):
     rows = {r.doc_id: r for r in toxic_passages.score_toxicity(frame(spark, ["w1 w2 é vile vilest w3", "w1 w2 w3", None, ""]), model).collect()}
     assert rows[0].toxicity.score > 0.5 > max(rows[i].toxicity.score for i in (1, 2, 3))
     assert [(p.start, p.end) for p in rows[0].toxicity.passages] == [(8, 19)]
+    # A text's score doesn't depend on the one before it.
+    after = toxic_passages.score_toxicity(frame(spark, ["w1 vile", "vile", "w1 w2", "vile"]).coalesce(1), model).collect()
+    assert after[1].toxicity == after[3].toxicity
 
 
 def test_chat_layouts_and_round_trip(spark):
