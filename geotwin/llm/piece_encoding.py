@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,8 @@ SPACE = "\u2581"
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Characters of distinct units indexed at once.
 INDEX_CHARACTERS = 1 << 18
-#: Distinct units that a Python worker remembers, about 170 bytes each.
-REMEMBERED_UNITS = 1_000_000
+#: Bytes of units that a Python worker remembers, and what one takes besides its characters.
+REMEMBERED_BYTES, UNIT_BYTES = 32 << 20, 250
 NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -165,6 +165,7 @@ class _Encoder:
 
     def _forget(self) -> None:
         self.number: dict[str, int] = {}
+        self.size = 0
         self.ids, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def _learn(self, units: set[str]) -> None:
@@ -184,13 +185,16 @@ class _Encoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts end to end, and where each text starts (one more entry at the end)."""
         by_text = [UNIT.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.number) > REMEMBERED_UNITS:
-            self._forget()
         flat = list(chain.from_iterable(by_text))
-        units = np.fromiter(map(self.number.get, flat, repeat(-1)), np.int64, len(flat))
-        new = np.flatnonzero(units < 0).tolist()
-        self._learn({flat[i] for i in new})
-        units[new] = [self.number[flat[i]] for i in new]
+        new = set(flat).difference(self.number)
+        added = sum(map(len, new)) * 2 + len(new) * UNIT_BYTES
+        if self.number and self.size + added > REMEMBERED_BYTES:
+            self._forget()
+            new = set(flat)
+            added = sum(map(len, new)) * 2 + len(new) * UNIT_BYTES
+        self.size += added
+        self._learn(new)
+        units = np.fromiter(map(self.number.__getitem__, flat), np.int64, len(flat))
         counts = self.counts[units]
         after = np.cumsum(counts)
         begin = np.cumsum(self.counts) - self.counts
@@ -198,14 +202,21 @@ class _Encoder:
         return ids, np.concatenate([[0], after])[np.concatenate([[0], np.cumsum([len(u) for u in by_text])]).astype(np.int64)]
 
 
-def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
+def _decode(ids: pa.ListArray, pieces: list[bytes]) -> pa.Array:
+    texts = [b"".join(map(pieces.__getitem__, x.values.to_numpy().tolist()))[1:].decode("utf-8", "replace") if x.is_valid else "" for x in ids]
+    return pa.array(texts, pa.string())
+
+
+def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids", decoded_col: str | None = None) -> DataFrame:
     """``docs`` with ``ids_col``, the piece ids of each whole text; a column of that name is replaced.
 
     The ids equal those of the SentencePiece library for the same model.  Null
-    and empty texts have no ids.
+    and empty texts have no ids.  With ``decoded_col``, the ids are decoded
+    again as :func:`decode_pieces` does, by the same Python worker.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model_file))
-    kept = [c for c in docs.columns if c != ids_col]
+    added = [StructField(ids_col, ArrayType(IntegerType())), *([StructField(decoded_col, StringType())] if decoded_col else [])]
+    kept = [c for c in docs.columns if c not in (ids_col, decoded_col)]
     places, place = [docs.columns.index(c) for c in kept], docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,9 +228,11 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_
             for i, j in slices(bounds):
                 part = batch.slice(i, j - i)
                 ids, starts = encoder.encode([t or "" for t in part.column(place).to_pylist()])
-                yield pa.record_batch([*[part.column(k) for k in places], pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))], names=[*kept, ids_col])
+                encoded = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))
+                decoded = [_decode(encoded, shared.value["decoded"])] if decoded_col else []
+                yield pa.record_batch([*[part.column(k) for k in places], encoded, *decoded], names=[*kept, *[f.name for f in added]])
 
-    return docs.mapInArrow(run, StructType([*docs.select(kept).schema.fields, StructField(ids_col, ArrayType(IntegerType()))]))
+    return docs.mapInArrow(run, StructType([*docs.select(kept).schema.fields, *added]))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:
@@ -234,10 +247,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids_col: str = "piece_ids
     places, place = [encoded.columns.index(c) for c in kept], encoded.columns.index(ids_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = shared.value
         for batch in batches:
-            ids = batch.column(place)
-            texts = [b"".join(map(pieces.__getitem__, x.values.to_numpy().tolist()))[1:].decode("utf-8", "replace") if x.is_valid else "" for x in ids]
-            yield pa.record_batch([*[batch.column(k) for k in places], pa.array(texts, pa.string())], names=[*kept, text_col])
+            yield pa.record_batch([*[batch.column(k) for k in places], _decode(batch.column(place), shared.value)], names=[*kept, text_col])
 
     return encoded.mapInArrow(run, StructType([*encoded.select(kept).schema.fields, StructField(text_col, StringType())]))
