@@ -8,9 +8,9 @@ kernel.  The shuffle carries
 ``series x blocks`` rows instead of ``pairs x periods``, and a tile's work is
 bounded by the tile size whatever the size of the panel.
 
-Scores need the panel's mean and SD of all distances, so the tiles run
-twice: once emitting only partial moments (combined exactly in Spark), then
-emitting the scored pairs.
+Scores need the panel's mean and SD of all distances, which
+:mod:`geotwin.operators.moments` finds without forming the pairs, so the tiles
+run once.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ _CHUNK = 48
 OUT_BATCH = 65_536
 
 
-def _dense(table: pa.Table) -> np.ndarray:
+def dense_series(table: pa.Table) -> np.ndarray:
     """The series of a table as rows of a matrix on the period axis, NaN where absent.
 
     Series arrive compacted as ``n`` (axis length), ``idx`` (positions) and
@@ -102,7 +102,7 @@ def squared_gaps(a: np.ndarray, fa: np.ndarray, b: np.ndarray, fb: np.ndarray) -
 
 def _distances(left: pa.Table, right: pa.Table, disjoint: bool):
     """Trend distances of every left x right pair, and which pairs count."""
-    a, b = _dense(left), _dense(right)
+    a, b = dense_series(left), dense_series(right)
     ma, mb = ~np.isnan(a), ~np.isnan(b)
     a0, b0 = np.where(ma, a, 0.0), np.where(mb, b, 0.0)
     fa, fb = ma.astype(np.float64), mb.astype(np.float64)
@@ -217,7 +217,7 @@ def key_schema(items: DataFrame, keys: Keys) -> str:
 
 
 def blocked_trend_stats(items: DataFrame, keys: Keys, disjoint: bool = False, tile: int = TILE) -> DataFrame:
-    """Per panel: mean and sample SD of the trend distance over all ordered pairs.
+    """Per panel: mean and sample SD of the trend distance over all ordered pairs, pair by pair.
 
     Every tile emits only its count, mean and sum of squared deviations,
     which are combined exactly here (one row per tile reaches the final
@@ -237,7 +237,7 @@ def blocked_trend_stats(items: DataFrame, keys: Keys, disjoint: bool = False, ti
         "mean",
         "m2",
         F.sum("n").over(panel).alias("_n"),
-        (F.sum(F.col("n") * F.col("mean")).over(panel) / F.sum("n").over(panel)).alias("_mean"),
+        F.try_divide(F.sum(F.col("n") * F.col("mean")).over(panel), F.sum("n").over(panel)).alias("_mean"),
     )
     return (
         tot.groupBy(*keys, "_n", "_mean")
@@ -247,7 +247,7 @@ def blocked_trend_stats(items: DataFrame, keys: Keys, disjoint: bool = False, ti
 
 
 def blocked_trend_scores(
-    items: DataFrame, keys: Keys, disjoint: bool = False, tile: int = TILE
+    items: DataFrame, stats: DataFrame, keys: Keys, disjoint: bool = False, tile: int = TILE
 ) -> DataFrame:
     """Trend distance and score of every ordered pair of different series per panel.
 
@@ -256,13 +256,13 @@ def blocked_trend_scores(
     (axis length), ``idx`` (array<int> of positions) and ``d``
     (array<double> of changes there), and, with ``disjoint``, ``members``
     (array<bigint>): pairs sharing a member are then left out, of the
-    scores' statistics too.  Returns ``*keys, label_a, label_b,
+    scores' statistics too.  ``stats`` has each panel's ``_mean`` and ``_sd``
+    of all distances.  Returns ``*keys, label_a, label_b,
     trend_distance, score``; the distance is NULL when no period is shared.
     """
     keys = list(keys)
     cols = [*keys, "sid", "label", "n", "idx", "d"] + (["members"] if disjoint else [])
     items = items.select(*cols)
-    stats = blocked_trend_stats(items, keys, disjoint, tile)
     tiled = tiles(join_panel_values(items, stats, keys, "left"), keys, tile)
     return (
         tile_groups(tiled, keys)

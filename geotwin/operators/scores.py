@@ -9,7 +9,8 @@ Distances are computed once per unordered pair.  The ordered set holds each
 value twice, which leaves the mean unchanged; over ``m`` unordered values the
 ordered sample SD is ``stddev_pop * sqrt(2m / (2m - 1))``.  Statistics are a
 per-panel aggregate (with partial aggregation, so a hot panel is not sent to
-one task) joined back on the panel keys.
+one task) joined back on the panel keys.  Since both read the distances, these
+are written to the session's work folder first and never computed twice.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from geotwin.functions.expressions import RELATIVE_SD_FLOOR, round_score
 from geotwin.operators.distances import GA, GB, pair_distances
 from geotwin.operators.pairs import pair_balance, pair_label, pair_volumes
 from geotwin.operators.panel import bind_panel, geo_volume
+from geotwin.session import written_once
 
 Keys = Sequence[str]
 
@@ -46,6 +48,7 @@ def add_zscores(
             F.avg(src).alias(f"_m{i}"),
             (F.stddev_samp(src) if ordered else F.stddev_pop(src)).alias(f"_s{i}"),
         ]
+    df = written_once(df, "distances")
     stats = df.groupBy(*keys).agg(*aggs)
     joined = df.join(stats, list(keys), "left") if keys else df.crossJoin(F.broadcast(stats))
     new = {}

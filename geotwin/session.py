@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,3 +74,10 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="geotwin-"))
         base = sc.getCheckpointDir()
     return os.path.join(base, *parts) if parts else base
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` read back from a new table in the work folder, so that reading it twice doesn't compute it twice."""
+    path = work_dir(df.sparkSession, name, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
