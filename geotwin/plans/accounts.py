@@ -14,8 +14,9 @@ from geotwin.operators import pairs as P
 from geotwin.operators import panel as PN
 from geotwin.operators.distances import GA, GB, mirror_pairs, pair_distances
 from geotwin.operators.scores import add_zscores, pair_scores
-from geotwin.plans.account_panel import account_panel
+from geotwin.plans.account_panel import account_panel, rejected_reports
 from geotwin.session import read_table
+from geotwin.sources.result_table import ResultTable
 
 KEYS = ["account_id"]
 
@@ -150,3 +151,13 @@ def visits_pair_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def pair_scores_week_one_rule(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pair scores that leave only week number 1 out of the trend distance."""
     return score_accounts(_panel(spark, source_dir), first_period=1)
+
+
+def write_account_scores(spark: SparkSession, source_dir: str, out_dir: str) -> None:
+    """Write the pair scores of all accounts, and the reports they don't use, as result tables by account.
+
+    A rerun replaces both, so an account without usable reports has no scores left.
+    """
+    rejected = rejected_reports(read_table(spark, source_dir, "account_weeks"))
+    ResultTable(spark, f"{out_dir}/rejected_reports", "account_id").replace(rejected)
+    ResultTable(spark, f"{out_dir}/account_scores", "account_id").replace(account_pair_scores(spark, source_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from geotwin.functions.expressions import calendar_week, clean_text
 from geotwin.session import read_table
+from geotwin.sources.result_table import ResultTable
 
 N_WEEKS = 104
 DAY_MICROS = 24 * 3600 * 1_000_000
@@ -116,14 +117,10 @@ def orphan_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_clean_events(spark: SparkSession, source_dir: str, out_dir: str) -> None:
-    """Write the clean events and their quarantine as Parquet tables under ``out_dir``.
-
-    Both are overwritten as a whole, so a rerun replaces them.
-    """
-    clean = event_cleaning(spark, source_dir)
-    clean.write.mode("overwrite").parquet(f"{out_dir}/clean_events")
-    written = spark.read.parquet(f"{out_dir}/clean_events")
-    event_quarantine(written).write.mode("overwrite").parquet(f"{out_dir}/event_quarantine")
+    """Write the clean events by calendar week and their quarantine by reason, as result tables; a rerun replaces both."""
+    clean = ResultTable(spark, f"{out_dir}/clean_events", "week")
+    clean.replace(event_cleaning(spark, source_dir).withColumn("week", calendar_week("event_ts")))
+    ResultTable(spark, f"{out_dir}/event_quarantine", "reason").replace(event_quarantine(clean.read()))
 
 
 def market_week_panel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -164,3 +161,8 @@ def late_event_share(spark: SparkSession, source_dir: str) -> DataFrame:
         "n_late",
         F.try_divide(F.col("n_late").cast("double"), F.col("n_events").cast("double")).alias("late_share"),
     )
+
+
+def write_market_panel(spark: SparkSession, source_dir: str, out_dir: str) -> None:
+    """Write the weekly panel of all markets as a result table by market; a rerun replaces it."""
+    ResultTable(spark, f"{out_dir}/market_weeks", "market_id").replace(market_week_panel(spark, source_dir))
