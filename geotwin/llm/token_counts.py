@@ -20,6 +20,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 #: How the public byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the split pattern knows it, in runs too long for its engine to look back over.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 #: A section is a line with its line end.
 SECTION_BREAK = r"\n"
 
@@ -30,6 +32,23 @@ def read_ranks(file: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class Tokenizer:
+    """Encodes whole texts with the vocabulary of :func:`read_ranks`."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.by_words = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.in_one = tiktoken.Encoding("whole", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        """Token ids of a text.  A long run of white space is one piece, but for its last character where a word follows."""
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self.by_words.encode_ordinary(text[at : run.start()]) + self.in_one.encode_ordinary(text[run.start() : end])
+            at = end
+        return ids + self.by_words.encode_ordinary(text[at:])
+
+
 def section_tokens(ends: np.ndarray, bounds: np.ndarray, rule: str) -> tuple[np.ndarray, np.ndarray]:
     """Tokens of each section, and how many of them reach into another.
 
@@ -63,7 +82,7 @@ def count_section_tokens(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = shared.value
-        encoding = tiktoken.Encoding("shared", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        tokenizer = Tokenizer(ranks)
         widths = np.zeros(max(ranks.values()) + 1, np.int64)
         widths[list(ranks.values())] = list(map(len, ranks))
         boundary = re.compile(section_break)
@@ -76,7 +95,7 @@ def count_section_tokens(
                     places = [0, *(m.end() for m in boundary.finditer(text) if m.end() < len(text)), len(text)]
                     # A text of ASCII alone has as many bytes as code points.
                     sizes = [len(text[a:b].encode()) for a, b in zip(places, places[1:])] if not text.isascii() else np.diff(places)
-                    ends = np.cumsum(widths[encoding.encode_ordinary(text)]) if text else np.zeros(0, np.int64)
+                    ends = np.cumsum(widths[tokenizer.encode(text)]) if text else np.zeros(0, np.int64)
                     counts, crossing = section_tokens(ends, np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64), rule)
                     rows.append([np.arange(len(sizes)), np.array(places[:-1]), np.array(places[1:]), counts, crossing])
                 ids = part.column(0).take(pa.array(np.repeat(np.arange(len(part)), [len(r[0]) for r in rows])))
