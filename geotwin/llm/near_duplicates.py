@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotwin.llm.components import connected_components
-from geotwin.llm.rows import content_key
+from geotwin.llm.rows import content_key, join_evenly
 from geotwin.llm.storage import WorkTables
 from geotwin.llm.words import LOWER, NOT_SPACE, Words, find_words, mix, slices, text_buffer
 
@@ -313,11 +313,17 @@ def near_duplicate_groups(
         links = found if links is None else tables.store(links.unionByName(found))
         labels = connected_components(links, tables)
 
-    rows = profiles.select("doc_id", "content", "n_shingles", "node")
+    # Equal texts share a node and near copies a label, both maybe very many of them.
+    groups = profiles.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n"))
     if labels is not None:
-        rows = rows.join(labels, "node", "left").withColumn("node", F.coalesce("label", "node"))
-    smallest = rows.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("smallest"))
-    return rows.join(smallest, "node", "left").select(
+        groups = tables.store(groups.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+        smallest = groups.groupBy("label").agg(F.min("smallest").alias("smallest"), F.count("*").alias("n"))
+        groups = join_evenly(groups.select("node", "label", F.col("n").alias("n_rows")), smallest, "label", groups.count())
+        groups = groups.select("node", "smallest", F.col("n_rows").alias("n"))
+    rows = profiles.select("doc_id", "content", "n_shingles", "node")
+    grouped = join_evenly(rows, tables.store(groups), "node", rows.count()).select("doc_id", "content", "n_shingles", "smallest")
+    alone = rows.filter("node is null").select("doc_id", "content", "n_shingles", F.lit(None).cast(id_type).alias("smallest"))
+    return grouped.unionByName(alone).select(
         "doc_id",
         "n_shingles",
         F.coalesce("smallest", "doc_id").alias("component_id"),
