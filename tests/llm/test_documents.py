@@ -176,6 +176,8 @@ def test_what_few_pages_share_stays(spark):
         ("<div><p class=notice>no</div>One", ["One"]),
         ("<ul><li class=share>no<ul><li>no</ul>no<li>One</ul>Two", ["One", "Two"]),
         ("<div class=ad>no<div>no</div></section>no</div>One", ["One"]),
+        ("<article><p class='header'>One<div class='social-science'>Two</div><div class='share-box 2'>no</div></article>", ["One", "Two"]),
+        ("<div class=share><article>One<div class=share>no</div></article></div>", ["One"]),
     ],
 )
 def test_only_boilerplate_elements_are_dropped(page, blocks):
