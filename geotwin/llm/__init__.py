@@ -12,6 +12,9 @@ quality_network       byte-level convolutional quality score
 chat_format           conversations of many layouts in one training template
 toxic_passages        toxic passages and a calibrated document score
 nearest_neighbours    approximate nearest neighbours of vectors
+common_lines          lines that stand in many documents, removed
+conversation_trie     shared beginnings of conversations
+manifest              a Merkle tree over a dataset, with a proof for each row
 
 ``jobs`` applies them to tables of a folder.
 """

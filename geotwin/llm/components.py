@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotwin.llm.rows import join_evenly
 from geotwin.llm.storage import WorkTables
 
 
@@ -15,18 +14,18 @@ def connected_components(links: DataFrame, tables: WorkTables) -> DataFrame:
     Links move to the smallest neighbour of their ends (alternating large and
     small stars) until each node is tied to its label alone.  The number of
     rounds grows with the logarithm of the longest path, each round keeps at
-    most as many links as before, and no group is gathered in one task.  An
-    empty table gives an empty result; links of a node with itself are ignored.
+    most as many links as before.  All links of one node meet in one join task,
+    streamed and not gathered.  An empty table gives an empty result; links of a node with itself are ignored.
     """
 
-    def stars(edges: DataFrame, large: bool, n_edges: int) -> DataFrame:
+    def stars(edges: DataFrame, large: bool) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         around = both if large else both.filter("b < a")
-        centre = around.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")).select("a", F.least("a", "m").alias("m"), "n")
+        centre = around.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         if large:
-            moved = join_evenly(both.filter("b > a"), centre, "a", n_edges).select(F.col("b").alias("a"), F.col("m").alias("b"))
+            moved = both.filter("b > a").join(centre, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         else:
-            moved = join_evenly(around, centre, "a", n_edges).select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(centre.select("a", F.col("m").alias("b")))
+            moved = around.join(centre, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(centre.select("a", F.col("m").alias("b")))
         return moved.filter("a != b").distinct()
 
     def state(edges: DataFrame):
@@ -36,6 +35,6 @@ def connected_components(links: DataFrame, tables: WorkTables) -> DataFrame:
     before = None
     while (now := state(edges)) != before:
         before = now
-        edges = tables.store(stars(stars(edges, True, now[0]), False, now[0]))
+        edges = tables.store(stars(stars(edges, large=True), large=False))
     labels = edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
     return tables.store(labels.unionByName(labels.select(F.col("label").alias("node"), "label").distinct()))

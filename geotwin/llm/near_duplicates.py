@@ -317,7 +317,7 @@ def near_duplicate_groups(
     groups = profiles.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n"))
     if labels is not None:
         groups = tables.store(groups.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
-        smallest = groups.groupBy("label").agg(F.min("smallest").alias("smallest"), F.count("*").alias("n"))
+        smallest = tables.store(groups.groupBy("label").agg(F.min("smallest").alias("smallest"), F.count("*").alias("n")))
         groups = join_evenly(groups.select("node", "label", F.col("n").alias("n_rows")), smallest, "label", groups.count())
         groups = groups.select("node", "smallest", F.col("n_rows").alias("n"))
     rows = profiles.select("doc_id", "content", "n_shingles", "node")
