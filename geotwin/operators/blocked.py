@@ -204,10 +204,14 @@ def tile_groups(tiled: DataFrame, keys: Keys):
     and its hash partitioning already satisfies the grouping, so it adds no
     shuffle of its own.
     """
-    spark = tiled.sparkSession
+    return spread_groups(tiled, [*keys, "_bi", "_bj"])
+
+
+def spread_groups(rows: DataFrame, cols: Sequence[str]):
+    """Groups by ``cols`` over a number of partitions that adaptive execution leaves alone."""
+    spark = rows.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    cols = [*keys, "_bi", "_bj"]
-    return tiled.repartition(n, *cols).groupBy(*cols)
+    return rows.repartition(n, *cols).groupBy(*cols)
 
 
 def key_schema(items: DataFrame, keys: Keys) -> str:

@@ -3,6 +3,7 @@
 import io
 from contextlib import redirect_stdout
 
+from geotwin.operators.distances import pair_distances
 from geotwin.operators.scores import pair_scores
 
 from tests.fixtures import F2, panel_df
@@ -28,8 +29,10 @@ def test_pair_scores_plan_has_no_global_window(spark):
 
 
 def test_keyless_panel_joins_only_single_rows_without_keys(spark):
-    plan = _plan(pair_scores(panel_df(spark, F2)))
-    assert "CartesianProduct" not in plan and "FlatMapGroupsInArrow" in plan
+    distances, scores = _plan(pair_distances(panel_df(spark, F2))), _plan(pair_scores(panel_df(spark, F2)))
+    assert "CartesianProduct" not in distances + scores
+    # Scores read the written distances, so the kernel doesn't run again for them.
+    assert distances.count("FlatMapGroupsInArrow") == 1 and "FlatMapGroupsInArrow" not in scores
 
 
 def test_tile_kernels_read_one_fixed_count_repartition(spark):
@@ -39,9 +42,8 @@ def test_tile_kernels_read_one_fixed_count_repartition(spark):
     panel = spark.createDataFrame(rows, "account_id long, time long, geography string, value double")
     plan = _plan(best_control_groups(panel, ["account_id"], top=2, tile=4)).splitlines()
     kernels = [i for i, line in enumerate(plan) if "FlatMapGroupsInArrow" in line]
-    assert kernels
-    for i in kernels:
-        # The next exchange below each kernel is the fixed-count tile repartition,
-        # which adaptive execution never merges into fewer partitions.
-        below = next(line for line in plan[i + 1 :] if "Exchange" in line)
-        assert "REPARTITION_BY_NUM" in below and "_bi" in below, below
+    # The next exchange below each kernel, of tiles or of sums, is a fixed-count
+    # repartition, which adaptive execution never merges into fewer partitions.
+    below = [next(line for line in plan[i + 1 :] if "Exchange" in line) for i in kernels]
+    assert all("REPARTITION_BY_NUM" in line for line in below), below
+    assert all(any(c in line for line in below) for c in ("_bi", "_slice", "_of")), below
