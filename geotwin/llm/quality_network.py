@@ -22,12 +22,16 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from geotwin.llm.words import NOT_SPACE, find_words, slices, text_buffer
 
 WIDTH, FILTERS = 5, 8
-#: Chunks of this many bytes begin at every half of it.
-CHUNK = 512
+#: Chunks of two halves begin at every half, which has so many bytes.
+HALF = 256
 #: Bytes, bytes of repeated words, and what lies behind the end of a text.
 PAD = 512
-#: Labelled texts of each class that the network is fitted on, and chunks taken evenly from each of them.
-TRAINING_TEXTS, TRAINING_CHUNKS = 2000, 4
+#: Symbols behind each text, so that its windows never reach the next one, and those among them where none begins.
+PADDING, EDGE = WIDTH, WIDTH - 1
+#: Labelled texts of each class that the network is fitted on, whole.
+TRAINING_TEXTS = 2000
+#: Rows of half a chunk whose responses are held at once while fitting (about 35 MB).
+HALVES_AT_ONCE = 4096
 STEPS, BATCH_TEXTS, RATE = 700, 64, 0.03
 
 
@@ -53,9 +57,9 @@ def symbols(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         edge[words.starts[again]] += 1
         edge[words.ends[again]] -= 1
         coded = part + np.cumsum(edge[:-1], dtype=np.int16) * 256
-        padded = starts + np.arange(len(starts)) * (WIDTH - 1)
+        padded = starts + np.arange(len(starts)) * PADDING
         out = np.full(padded[-1], PAD, np.int16)
-        out[np.arange(len(part)) + np.repeat(np.arange(j - i) * (WIDTH - 1), np.diff(starts))] = coded
+        out[np.arange(len(part)) + np.repeat(np.arange(j - i) * PADDING, np.diff(starts))] = coded
         yield i, out, padded
 
 
@@ -65,11 +69,12 @@ def pooled_features(network: QualityNetwork, coded: np.ndarray, starts: np.ndarr
     response = network.filters[0][coded]
     for k in range(1, WIDTH):
         response += network.filters[k][ended[k : k + len(coded)]]
-    half = CHUNK // 2
-    halves = -(-np.diff(starts) // half)
+    # No window begins in the last symbols behind a text: it would reach into the next one.
+    response[(starts[1:, None] - np.arange(1, EDGE + 1)).ravel()] = -np.inf
+    halves = -(-(np.diff(starts) - EDGE) // HALF)
     first = np.concatenate([[0], np.cumsum(halves)])
     place = np.arange(first[-1]) - np.repeat(first[:-1], halves)
-    top = np.maximum.reduceat(response, np.repeat(starts[:-1], halves) + place * half)
+    top = np.maximum.reduceat(response, np.repeat(starts[:-1], halves) + place * HALF)
     # A chunk is two halves; the last half begins a chunk only where it is alone.
     last = place == np.repeat(halves, halves) - 1
     chunk = np.where(last[:, None], top, np.maximum(top, np.append(top[1:], top[-1:], axis=0)))
@@ -80,45 +85,67 @@ def pooled_features(network: QualityNetwork, coded: np.ndarray, starts: np.ndarr
     return np.concatenate([np.maximum.reduceat(chunk, begin), np.add.reduceat(chunk, begin) / counts[:, None]], axis=1)
 
 
-def _sample_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    size = CHUNK + WIDTH - 1
+def _training_halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The symbols of each whole text as rows of half a chunk, each with the symbols that its last window reads."""
     for batch in batches:
         for i, coded, starts in symbols(batch.column(0)):
             rows = []
             for a, b in zip(starts.tolist(), starts[1:].tolist()):
-                n = min(TRAINING_CHUNKS, max(1, -(-(b - a) // CHUNK)))
-                chunks = np.full((TRAINING_CHUNKS, size), PAD, np.int16)
-                for k, at in enumerate(np.linspace(a, max(a, b - size), n).astype(int).tolist()):
-                    chunks[k, : min(size, b - at)] = coded[at : min(at + size, b)]
-                rows.append(chunks.tobytes())
-            yield pa.record_batch([pa.array(rows, pa.binary()), batch.column(1).slice(i, len(rows))], names=["chunks", "label"])
-
-
-def fit_network(chunks: np.ndarray, labels: np.ndarray) -> QualityNetwork:
-    """Adam on the log loss of ``chunks`` (texts, chunks, symbols) against labels 0 and 1."""
+                n = -(-(b - a - EDGE) // HALF) * HALF
+                text = np.full(n + WIDTH - 1, PAD, np.int16)
+                text[: min(b - a, len(text))] = coded[a : min(b, a + len(text))]
+                rows.append(np.lib.stride_tricks.sliding_window_view(text, HALF + WIDTH - 1)[::HALF].tobytes())
+            yield pa.record_batch([pa.array(rows, pa.binary()), batch.column(1).slice(i, len(rows))], names=["halves", "label"])
+
+
+def _strongest(filters: np.ndarray, halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in each half each filter responds most, and how much."""
+    places, tops = [], []
+    for begin in range(0, len(halves), HALVES_AT_ONCE):
+        part = halves[begin : begin + HALVES_AT_ONCE]
+        response = filters[0][part[:, :HALF]]
+        for k in range(1, WIDTH):
+            response += filters[k][part[:, k : k + HALF]]
+        at = response.argmax(1)
+        places.append(at)
+        tops.append(np.take_along_axis(response, at[:, None], 1)[:, 0])
+    return np.concatenate(places), np.concatenate(tops)
+
+
+def fit_network(halves: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> QualityNetwork:
+    """Adam on the log loss against labels 0 and 1; ``counts`` tells how many rows of ``halves`` each text has."""
     rng = np.random.default_rng(5)
     values = [rng.normal(0, 0.1, (WIDTH, PAD + 1, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.3, 2 * FILTERS), np.zeros(1)]
     moments = [[np.zeros_like(v), np.zeros_like(v)] for v in values]
-    used = np.concatenate([np.ones((len(chunks), 1), bool), (chunks[:, 1:] != PAD).any(2)], axis=1)
+    first = np.cumsum(counts) - counts
+    number = np.arange(FILTERS)
     for step in range(1, STEPS + 1):
         filters, bias, weights, intercept = values
-        rows = rng.integers(0, len(chunks), BATCH_TEXTS)
-        x, there, y = chunks[rows], used[rows], labels[rows]
-        response = sum(filters[k].astype(np.float32)[x[:, :, k : k + CHUNK]] for k in range(WIDTH))
-        at = response.argmax(2)
-        top = np.take_along_axis(response, at[:, :, None], 2)[:, :, 0] + bias
-        active = np.where(there[:, :, None], np.maximum(top, 0), 0)
-        count, best = there.sum(1)[:, None], active.argmax(1)
-        features = np.concatenate([active.max(1), active.sum(1) / count], axis=1)
+        texts = rng.integers(0, len(counts), BATCH_TEXTS)
+        n, y = counts[texts], labels[texts]
+        begin = np.cumsum(n) - n
+        x = halves[np.arange(n.sum()) + np.repeat(first[texts] - begin, n)]
+        at, top = _strongest(filters.astype(np.float32), x)
+        # A chunk begins at every half but a text's last one, unless that is alone; it responds as its stronger half.
+        half = np.setdiff1d(np.arange(len(x)), (begin + n - 1)[n > 1])
+        after = np.minimum(half + 1, np.repeat(begin + n - 1, np.maximum(n - 1, 1)))
+        source = np.where(top[after] > top[half], after[:, None], half[:, None])
+        response = top[source, number] + bias
+        chunks = np.maximum(n - 1, 1)
+        start, owner = np.cumsum(chunks) - chunks, np.repeat(np.arange(len(n)), chunks)
+        active = np.maximum(response, 0)
+        most = np.maximum.reduceat(active, start)
+        features = np.concatenate([most, np.add.reduceat(active, start) / chunks[:, None]], axis=1)
         error = (1 / (1 + np.exp(-np.clip(features @ weights + intercept, -30, 30))) - y) / len(y)
-        back = np.repeat((error[:, None] * weights[FILTERS:] / count)[:, None], x.shape[1], 1)
-        np.put_along_axis(back, best[:, None], np.take_along_axis(back, best[:, None], 1) + (error[:, None] * weights[:FILTERS])[:, None], 1)
-        back *= (top > 0) & there[:, :, None]
+        back = (error / chunks)[owner, None] * weights[FILTERS:]
+        # Chunks that share a text's largest response share its slope.
+        best = active == most[owner]
+        back += best * (error[owner, None] * weights[:FILTERS]) / np.add.reduceat(best, start, dtype=float)[owner]
+        back *= response > 0
         slope = np.zeros_like(filters)
-        text, chunk, number = np.indices(at.shape)
         for k in range(WIDTH):
-            np.add.at(slope[k], (x[text, chunk, at + k], number), back)
-        slopes = [slope, back.sum((0, 1)), features.T @ error + 1e-4 * weights, np.array([error.sum()])]
+            np.add.at(slope[k], (x[source, at[source, number] + k], np.broadcast_to(number, source.shape)), back)
+        slopes = [slope, back.sum(0), features.T @ error + 1e-4 * weights, np.array([error.sum()])]
         for v, g, (m, s) in zip(values, slopes, moments):
             m += 0.1 * (g - m)
             s += 0.01 * (g * g - s)
@@ -128,7 +155,7 @@ def fit_network(chunks: np.ndarray, labels: np.ndarray) -> QualityNetwork:
 
 
 def learn_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", share: float | None = None) -> QualityNetwork:
-    """A network fitted on up to ``TRAINING_TEXTS`` texts of each class, chosen by hash.
+    """A network fitted on up to ``TRAINING_TEXTS`` whole texts of each class, chosen by hash.
 
     ``share`` is the share of good texts among all, where ``labelled`` is itself
     a sample by class.  Rows without label are left out; a null text is empty.  With one class
@@ -142,10 +169,10 @@ def learn_quality(labelled: DataFrame, text_col: str = "text", label_col: str =
     if len(counts) < 2:
         return QualityNetwork(np.zeros((WIDTH, PAD + 1, FILTERS), np.float32), np.zeros(FILTERS, np.float32), np.zeros(2 * FILTERS), odds)
     chosen = [texts.filter(F.col("label") == k).orderBy(F.xxhash64("text")).limit(TRAINING_TEXTS) for k in (0, 1)]
-    rows = chosen[0].unionByName(chosen[1]).mapInArrow(_sample_chunks, "chunks binary, label int").toArrow()
-    chunks = np.frombuffer(b"".join(rows["chunks"].to_pylist()), np.int16).reshape(len(rows), TRAINING_CHUNKS, -1)
+    rows = chosen[0].unionByName(chosen[1]).mapInArrow(_training_halves, "halves binary, label int").toArrow()
+    texts = [np.frombuffer(x, np.int16).reshape(-1, HALF + WIDTH - 1) for x in rows["halves"].to_pylist()]
     labels = rows["label"].to_numpy().astype(float)
-    network = fit_network(chunks, labels)
+    network = fit_network(np.concatenate(texts), np.array([len(x) for x in texts]), labels)
     # The classes were sampled apart from their shares.
     network.intercept += odds - math.log(labels.sum() / (len(labels) - labels.sum()))
     return network

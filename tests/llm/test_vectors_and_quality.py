@@ -64,3 +64,20 @@ def test_quality_network_tells_stuttering_text(spark):
     assert np.mean([(r.quality_score >= 0.5) == bool(r.quality) for r in held]) > 0.95
     odd = quality_network.score_quality(spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string"), network).agg(F.countDistinct("quality_score")).first()[0]
     assert odd == 1
+
+
+def test_quality_is_learned_from_whole_texts(spark):
+    """Only the middle of each text tells good from bad; its neighbours in a batch never change its score."""
+    rng = random.Random(7)
+
+    def filler(n):
+        return " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+
+    places = [rng.randrange(20, 700) for _ in range(240)]
+    rows = [(i, filler(at) + (" zzz zzz zzz " if i % 2 else " ") + filler(720 - at), i % 2) for i, at in enumerate(places)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    network = quality_network.learn_quality(docs.filter("doc_id < 160"))
+    held = quality_network.score_quality(docs.filter("doc_id >= 160"), network).collect()
+    assert np.mean([(r.quality_score >= 0.5) == bool(r.quality) for r in held]) > 0.95
+    alone = [quality_network.score_quality(docs.filter(f"doc_id = {r.doc_id}"), network).first().quality_score for r in held[:3]]
+    assert np.allclose(alone, [r.quality_score for r in held[:3]], rtol=1e-6)
