@@ -72,6 +72,18 @@ def _on_shared_axis(*sides: pa.Table) -> tuple[np.ndarray, list[tuple[np.ndarray
     return axis, out
 
 
+def _named_once(tile: pa.Table, left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]:
+    """Each pair of a tile once: its places on both sides, and both names in binary order."""
+    # Python's strings have that order too.
+    names = pa.concat_arrays([side.column("geography").combine_chunks() for side in (left, right)])
+    order = np.unique(np.array(names.to_pylist(), dtype=object), return_inverse=True)[1]
+    order_a, order_b = order[: len(left)], order[len(left) :]
+    once = order_a[:, None] < order_b if tile.column("_bi")[0] == tile.column("_bj")[0] else np.ones((len(left), len(right)), bool)
+    a, b = np.nonzero(once)
+    swap, b_name = order_a[a] > order_b[b], b + len(left)
+    return a, b, names.take(pa.array(np.where(swap, b_name, a))), names.take(pa.array(np.where(swap, a, b_name)))
+
+
 def _distance_kernel(keys: Keys):
     def kernel(tile: pa.Table) -> pa.Table:
         left, right = split_sides(tile)
@@ -84,18 +96,12 @@ def _distance_kernel(keys: Keys):
         fa, da, fb, db = fa[:, later], da[:, later], fb[:, later], db[:, later]
         trend, trend_shared = squared_gaps(da, fa, db, fb), fa @ fb.T
 
-        # Each pair once, named in binary order, which is also the order of Python's strings.
-        names = pa.concat_arrays([side.column("geography").combine_chunks() for side in (left, right)])
-        order = np.unique(np.array(names.to_pylist(), dtype=object), return_inverse=True)[1]
-        order_a, order_b = order[: len(left)], order[len(left) :]
-        once = order_a[:, None] < order_b if tile.column("_bi")[0] == tile.column("_bj")[0] else np.ones(shared.shape, bool)
-        a, b = np.nonzero(once)
-        swap, b_name = order_a[a] > order_b[b], b + len(left)
+        a, b, name_a, name_b = _named_once(tile, left, right)
         out = pa.Table.from_arrays(
             [
                 *(key_columns(left, keys, len(a)) if len(left) else [tile.column(k).combine_chunks().slice(0, 0) for k in keys]),
-                names.take(pa.array(np.where(swap, b_name, a))),
-                names.take(pa.array(np.where(swap, a, b_name))),
+                name_a,
+                name_b,
                 pa.array(level[a, b], mask=~level_known[a, b]),
                 pa.array(shared[a, b].astype(np.int64)),
                 pa.array(trend[a, b], mask=trend_shared[a, b] == 0),
@@ -139,3 +145,33 @@ def trend_distance(panel: DataFrame, keys: Keys = (), ordered: bool = True, firs
     """``P`` for every pair, with ``n_periods`` summed (both orders by default)."""
     d = pair_distances(panel, keys, first_period=first_period, ordered=ordered, **kw)
     return d.select(*keys, GA, GB, "trend_distance", F.col("trend_periods").alias("n_periods"))
+
+
+def _movement_kernel(keys: Keys):
+    def kernel(tile: pa.Table) -> pa.Table:
+        left, right = split_sides(tile)
+        _, ((fa, _, da), (fb, _, db)) = _on_shared_axis(left, right)
+        gaps, movement = squared_gaps(da, fa, db, fb), da**2 @ fb.T + fa @ (db**2).T
+        a, b, name_a, name_b = _named_once(tile, left, right)
+        named = key_columns(left, keys, len(a)) if len(left) else [tile.column(k).combine_chunks().slice(0, 0) for k in keys]
+        out = pa.Table.from_arrays([*named, name_a, name_b, pa.array(gaps[a, b]), pa.array(movement[a, b])], names=[*keys, GA, GB, "trend_distance", "movement"])
+        return pa.Table.from_batches(out.to_batches(max_chunksize=OUT_BATCH), out.schema)
+
+    return kernel
+
+
+def relative_trend_distances(panel: DataFrame, keys: Keys = (), tile: int = TILE) -> DataFrame:
+    """How far apart every two series of a panel move, against how much they move at all.
+
+    Returns ``(*keys, geography_a, geography_b, trend_distance, movement,
+    relative_distance)`` with a < b.  ``movement`` sums up the squared changes
+    of both over the periods they share, the first one included.  The relative
+    distance is ``trend_distance / movement``: 0 for parallel series, about 1
+    for unrelated ones, up to 2 for opposite ones, whatever their size; NULL
+    when neither moves.
+    """
+    keys = list(keys)
+    halves = tiles(series_points(panel, keys), keys, tile, "geography").where("_bi <= _bj")
+    ddl = f"{key_schema(halves, keys)}{GA} string, {GB} string, trend_distance double, movement double"
+    found = tile_groups(halves, keys).applyInArrow(_movement_kernel(keys), ddl)
+    return found.withColumn("relative_distance", F.try_divide("trend_distance", "movement"))
