@@ -26,6 +26,16 @@ def treated_weeks(geo_tests: DataFrame, n_weeks: int = N_WEEKS) -> DataFrame:
     return treated.select("market_id", F.explode(F.sequence("_start", "_end")).alias("week")).distinct()
 
 
+def area_sums(lead_events: DataFrame, postal_areas: DataFrame, n_weeks: int = N_WEEKS) -> DataFrame:
+    """``market, week, n, y`` for every market and week: its number of areas and the sum of their leads."""
+    areas = postal_areas.select("area_id", F.col("market_id").alias("market"))
+    by_area = event_facts(lead_events).where("area_id is not null").groupBy("area_id", "week").agg(F.sum("lead_count").alias("leads"))
+    sums = by_area.join(areas, "area_id").groupBy("market", "week").agg(F.sum("leads").alias("y"))
+    markets = areas.groupBy("market").agg(F.count("*").alias("n"))
+    cells = weeks_grid(markets, n_weeks).join(sums, ["market", "week"], "left")
+    return cells.select("market", "week", "n", F.coalesce("y", F.lit(0)).cast("double").alias("y"))
+
+
 def pooled_effect(geo_tests: DataFrame, lead_events: DataFrame, postal_areas: DataFrame, n_weeks: int = N_WEEKS) -> DataFrame:
     """One row: the effect of treatment on an area's weekly leads, with its error clustered by market.
 
@@ -33,13 +43,9 @@ def pooled_effect(geo_tests: DataFrame, lead_events: DataFrame, postal_areas: Da
     area and one per week, over all areas and weeks.  The last three columns
     are NULL when treatment doesn't vary beyond those constants.
     """
-    areas = postal_areas.select("area_id", F.col("market_id").alias("market"))
-    by_area = event_facts(lead_events).where("area_id is not null").groupBy("area_id", "week").agg(F.sum("lead_count").alias("leads"))
-    sums = by_area.join(areas, "area_id").groupBy("market", "week").agg(F.sum("leads").alias("y"))
-    markets = areas.groupBy("market").agg(F.count("*").alias("n"))
     treated = treated_weeks(geo_tests, n_weeks).select(F.col("market_id").alias("market"), "week", F.lit(1.0).alias("d"))
-    cells = weeks_grid(markets, n_weeks).join(sums, ["market", "week"], "left").join(treated, ["market", "week"], "left")
-    cells = cells.select("market", "week", "n", F.coalesce("y", F.lit(0)).cast("double").alias("y"), F.coalesce("d", F.lit(0.0)).alias("d"))
+    cells = area_sums(lead_events, postal_areas, n_weeks).join(treated, ["market", "week"], "left")
+    cells = cells.select("market", "week", "n", "y", F.coalesce("d", F.lit(0.0)).alias("d"))
 
     # All sums below are over areas: a market's row stands for its n areas.  One row per market and week is left here.
     market, week, panel = Window.partitionBy("market"), Window.partitionBy("week"), Window.partitionBy()
