@@ -97,6 +97,28 @@ def test_tile_distances_equal_direct_sums(scale):
                 assert math.isclose(dist[i, j], sum((x - y) ** 2 for x, y in pairs), rel_tol=1e-12, abs_tol=1e-9)
 
 
+def _tile(values, bi, bj):
+    """A tile of one block, or of two blocks with half of the series each."""
+    n = len(values)
+    half = n if bi == bj else n // 2
+    whole = pa.concat_tables([_side(values[:half], 0, 0), *([] if bi == bj else [_side(values[half:], half, 1)])])
+    return whole.append_column("_bi", pa.array([bi] * n)).append_column("_bj", pa.array([bj] * n))
+
+
+@pytest.mark.parametrize("bj", [0, 1])
+def test_a_tile_is_held_once_and_compared_in_parts(monkeypatch, bj):
+    monkeypatch.setattr(B, "PAIRS_AT_ONCE", 150)
+    rng = np.random.default_rng(5)
+    values = [[float(x) for x in rng.integers(-9, 9, 6)] for _ in range(140)]
+    gaps = {(i, j): sum((x - y) ** 2 for x, y in zip(values[i], values[j])) for i in range(140) for j in range(140) if i != j and (not bj or (i < 70) != (j < 70))}
+    got = B._top_k_kernel([], 2)(_tile(values, 0, bj)).to_pylist()
+    want = [(i, j, d) for i in range(140) for d, j in sorted((d, j) for (a, j), d in gaps.items() if a == i)[:2]]
+    assert sorted((r["sid_a"], r["sid_b"], r["trend_distance"]) for r in got) == sorted(want)
+    parts = B._moments_kernel([], False)(_tile(values, 0, bj)).to_pylist()
+    assert len(parts) > 1 and sum(p["n"] for p in parts) == len(gaps)
+    assert math.isclose(sum(p["n"] * p["mean"] for p in parts), sum(gaps.values()))
+
+
 def test_row_top_k_breaks_ties_by_partner():
     key = np.array([[3.0, 1.0, 1.0, np.inf, np.nan], [np.nan, np.nan, 2.0, np.nan, np.nan]])
     partner = np.array([10, 30, 20, 5, 1])
