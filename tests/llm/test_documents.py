@@ -202,3 +202,25 @@ def test_pieces_and_tokens(spark):
     first = [r for r in counts if r.doc_id == 0]
     assert [(r.start, r.end) for r in first] == [(0, 22), (22, 31)] and all(r.n_tokens > 0 for r in first)
     assert {r.doc_id for r in counts} == set(range(7)) and sum(r.n_tokens for r in counts if r.doc_id in (1, 2)) == 0
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_frequent_words_stay_remembered(monkeypatch):
+    """Rare words make room for each other, not at the cost of words that return in every text."""
+    import pyarrow as pa
+    import sentencepiece
+
+    from geotwin.llm import piece_encoding
+
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    monkeypatch.setattr(piece_encoding, "REMEMBERED_BYTES", 100 * piece_encoding.UNIT_BYTES)
+    encode_units, learned = piece_encoding.encode_units, []
+    monkeypatch.setattr(piece_encoding, "encode_units", lambda units, vocabulary: learned.extend(units) or encode_units(units, vocabulary))
+    encoder = piece_encoding._Encoder(piece_encoding.read_vocabulary(model))
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    for k in range(20):
+        texts = ["river river " + " ".join(f"rare{k}x{i}" for i in range(30)), None, "\u2581\u2581 river  stone\u2581 ", "   ", "über\n\u2581x river"]
+        ids, starts = encoder.encode(pa.array(texts))
+        assert [ids[i:j].tolist() for i, j in zip(starts, starts[1:])] == [library.encode(t or "") for t in texts]
+        assert encoder.size <= piece_encoding.REMEMBERED_BYTES
+    assert sum("river" in unit and len(unit) == 6 for unit in learned) == 1
