@@ -43,7 +43,7 @@ def simplex_weights(products: np.ndarray, with_target: np.ndarray) -> np.ndarray
             slope = p @ w - with_target
             others = np.setdiff1d(np.arange(n), used)
             if not len(others) or slope[others].min() >= slope[used].mean() - 1e-13 * max(scale, 1.0):
-                return w
+                return w / w.sum()  # the solution adds up to 1 but for rounding
             used.append(int(others[np.argmin(slope[others])]))
             continue
         # Go as far towards the best weights as all stay at 0 or above; whoever gets there first is dropped.
