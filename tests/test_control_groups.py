@@ -134,3 +134,44 @@ def test_groups_of_four_on_a_panel_without_keys(spark):
     # Eight geographies: each group of four has one partner without a common member.
     assert len(got) == len(full) == 70
     assert {(r["group"], r["control_group"], r["trend_distance"]) for r in got} == {(r["group_a"], r["group_b"], r["trend_distance"]) for r in full}
+
+
+@pytest.mark.parametrize("bj", [0, 1])
+def test_a_tile_hands_back_labels_once_for_many_pairs(monkeypatch, bj):
+    monkeypatch.setattr(B, "PAIRS_IN_ROW", 40)
+    # Made-up changes; the last series shares no period with the first.
+    values = [[1.0, None, None], *[[float(i), float(i * i % 7), 2.0] for i in range(18)], [None, 3.0, 5.0]]
+    tile = _tile(values, 0, bj)
+    n = tile.num_rows
+    tile = tile.append_column("label", pa.array([f"g{i}" for i in range(n)])).append_column("_mean", pa.array([2.0] * n)).append_column("_sd", pa.array([1.0] * n))
+    rows = B._pairs_kernel([], False)(tile).to_pylist()
+    width = len(rows[0]["_others"])
+    assert sum(len(r["_labels"]) for r in rows) == n and len(rows) <= n / (40 // width) + 1
+    found = {}
+    for r in rows:
+        found |= dict(zip([(a, b) for a in r["_labels"] for b in r["_others"]], r["_distances"], strict=True))
+    for (a, b), distance in found.items():
+        gaps = [(x - y) ** 2 for x, y in zip(values[int(a[1:])], values[int(b[1:])]) if x is not None and y is not None]
+        assert distance == (B.NO_PAIR if a == b else sum(gaps) if gaps else B.NOTHING_SHARED)
+
+
+@pytest.mark.parametrize("disjoint", [False, True])
+def test_all_group_pairs_equal_direct_sums(spark, disjoint):
+    panel = _panel(spark).where("account_id = 2")
+    changes = {}
+    for r in G.group_differences(panel).collect():
+        changes.setdefault("|".join(r[m] for m in G.member_cols(3)), {})[r["time"]] = r["diff"]
+    want = {}
+    for a, x in changes.items():
+        for b, y in changes.items():
+            if a != b and not (disjoint and set(a.split("|")) & set(b.split("|"))):
+                gaps = [(x[t] - y[t]) ** 2 for t in x.keys() & y.keys()]
+                want[a, b] = sum(gaps) if gaps else None
+    known = [d for d in want.values() if d is not None]
+    mean, sd = np.mean(known), np.std(known, ddof=1)
+    for tile in (3, 1024):
+        rows = G.group_parallelism(panel, disjoint=disjoint, tile=tile).collect()
+        assert len(rows) == len(want) and {(r["group_a"], r["group_b"]): r["trend_distance"] for r in rows} == want
+        for r in rows:
+            d = r["trend_distance"]
+            assert r["score"] is None if d is None else math.isclose(r["score"], (mean - d) / sd, rel_tol=1e-9, abs_tol=1e-9)
