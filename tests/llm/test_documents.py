@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -165,6 +166,34 @@ def test_what_few_pages_share_stays(spark):
     assert [texts[i] for i in range(6, 9)] == [f"{menu}\n{t}" for t in own[:3]]
 
 
+def test_marked_articles_lose_only_whole_repeated_blocks(spark, monkeypatch):
+    # Made-up pages: a notice within every article, a quote within paragraphs, a heading, and one article in several versions.
+    notice, quote = "subscribe to our weekly letter and never miss a story", "we shall meet again where the two rivers join the sea"
+    article = "a long report that the host has published again and again with small corrections"
+    pages = [("http://a.x/", f"<article><h2>Summary</h2><p>story {i} says {quote} {i}<p>{notice}</article>") for i in range(6)]
+    pages += [("http://b.x/", f"<article><p>{article}<p>version {i}</article>") for i in range(4)]
+    pages += [("http://c.x/", f"<article><p>{notice}<p>story {i} of a small host</article>") for i in range(2)]
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    want = [f"Summary\nstory {i} says {quote} {i}" for i in range(6)] + [f"{article}\nversion {i}" for i in range(4)] + [f"{notice}\nstory {i} of a small host" for i in range(2)]
+    assert [r.text for r in page_text.extract_text(df).orderBy("page_id").collect()] == want
+    # The same where a host is dealt out to several places, with enough pages in each.
+    monkeypatch.setattr(page_text, "BYTES_AT_ONCE", 4000)
+    many = spark.createDataFrame([(i, "http://a.x/", f"<article><p>story {i} is told here by someone who saw it happen long ago<p>{notice}</article>") for i in range(200)], "page_id long, url string, html string")
+    assert [r.text for r in page_text.extract_text(many).orderBy("page_id").collect()] == [f"story {i} is told here by someone who saw it happen long ago" for i in range(200)]
+
+
+@pytest.mark.parametrize("depth", [1, 3, 8])
+def test_suffixes_are_sorted(depth):
+    rng = np.random.default_rng(depth)
+    sizes = rng.integers(1, 30, 40)
+    words, ends = rng.integers(0, 3, sizes.sum()), np.repeat(np.cumsum(sizes), sizes)
+    order, first = page_text.suffix_array(words, ends, depth)
+    suffixes = [tuple(words[i:e]) for i, e in enumerate(ends)]
+    assert sorted(order) == list(range(len(words))) and [suffixes[i] for i in order] == sorted(suffixes)
+    begin = sorted({s[:depth] for s in suffixes})
+    assert [begin[r - 1] for r in first] == [s[:depth] for s in suffixes]
+
+
 @pytest.mark.parametrize(
     "page, blocks",
     [
