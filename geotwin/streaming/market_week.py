@@ -49,7 +49,7 @@ def _seen_before(spark: SparkSession, table_path: str, batch_id: int) -> DataFra
 def apply_event_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
     """Count the events of one micro-batch that no earlier batch has counted."""
     spark = batch.sparkSession
-    firsts = event_facts(batch)
+    firsts = event_facts(batch).select("event_id", "market_id", "week", "lead_count")
     seen = _seen_before(spark, table_path, batch_id)
     new = firsts if seen is None else firsts.join(seen, "event_id", "left_anti")
     new = new.persist(StorageLevel.MEMORY_AND_DISK)
