Search texts for credentials once, and faster (op5_secret_scans)

Symptom: op5_secret_scans spent 445 CPU seconds per GB of documents, nearly all in one stage.
Evidence: A profile showed 95 % of CPU time in regular expressions, half of it in a filter on the size of the match array that Spark had added, which ran every pattern a second time.
Fix: The array is exploded without a name, so Spark adds no such filter. Texts without any match are dropped first, and two patterns now begin with a check that rules out most places; all matches stay the same.
Effect: at 0.6 GB of input CPU 592 -> 293 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 39 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4074 -> 1306 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 97 -> 24 s, peak JVM execution memory of a task 137 -> 137 MB; with hot keys, at 0.6 GB of input CPU 298 -> 181 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -9,6 +9,9 @@ All of it is Spark expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -17,11 +20,13 @@ from geotwin.llm.rows import attach, content_key
 
 #: (kind, pattern, group of the value, fewest characters of the value), in the order that spans at one place have.
 #: The last kind has no telling context: it counts only with owners as few as those of a live credential.
+#: Two patterns begin with a check that every match passes and most places of a text don't, which makes the search faster:
+#: how the words begin, and that no letter or digit stands before a run.
 KINDS = [
-    ("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    ("assign", r"""(?=[PpSsTtAa][AaEeOoPp])(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     ("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
-    ("opaque", r"[A-Za-z0-9+/_-]{24,}", 0, 24),
+    ("opaque", r"(?<!\w)[\w+/-]{24,}", 0, 24),
 ]
 BASE_KINDS = ("assign", "access", "hex")
 #: A value that doesn't look random is a copied example when more owners than this hold it.
@@ -61,6 +66,8 @@ def secret_candidates(docs: DataFrame, id_col: str, text_col: str, owner_col: st
         F.col(repository_col).cast("string").alias("repository"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
+    # Most texts have no match and need no further search.  A text with a hex match has an opaque one too.
+    rows = rows.filter(reduce(or_, [text.rlike(pattern) for kind, pattern, *_ in KINDS if kind != "hex"]))
     # Pieces between matches and the matches themselves alternate, so their lengths add up to places in the text.
     matches = [
         F.when(
@@ -73,8 +80,8 @@ def secret_candidates(docs: DataFrame, id_col: str, text_col: str, owner_col: st
         )
         for _, pattern, group, _ in KINDS
     ]
-    found = rows.select("doc_id", "content", "owner", "repository", F.array(*matches).alias("by_kind"))
-    found = found.select("doc_id", "content", "owner", "repository", F.posexplode("by_kind").alias("kind_no", "matches")).filter("matches is not null")
+    # The array stays without a name: for a named one, Spark adds a filter on its size, which would search every text again.
+    found = rows.select("doc_id", "content", "owner", "repository", F.posexplode(F.array(*matches)).alias("kind_no", "matches")).filter("matches is not null")
     found = found.select("doc_id", "content", "owner", "repository", "kind_no", F.posexplode("matches").alias("place", "match"))
     # Rows equal in id and text give the same matches again; one of each is enough to place them.
     before = Window.partitionBy("doc_id", "content", "owner", "repository", "kind_no", "place")

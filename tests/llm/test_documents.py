@@ -1,5 +1,6 @@
 """Operators on documents, against brute force and exact round trips on small tables."""
 
+import hashlib
 import itertools
 import os
 import random
@@ -103,6 +104,34 @@ def test_random_secrets_are_live_unless_widely_copied(spark):
     assert all(texts[i] == rows[i][0] for i in range(34, len(rows)))
 
 
+def test_secret_candidates_equal_plain_search(spark):
+    # Pieces of credentials made up for the test, in random order.
+    assign = r"""(?i:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    plain = [(assign, 2, 8), ("AKIA[A-Z0-9]{12,}", 0, 16), ("[0-9a-f]{32,}", 0, 32), ("[A-Za-z0-9+/_-]{24,}", 0, 24)]
+    pieces = ["password", "PassWd", "SECRET", "token", "api_key", "ApiKey", "pa", "\u017fecret", "to\u212aen", ":", "=", '"', "'", " ", " ", "\n", "\u00e9", "\U0001f600", ".", "+", "/", "-", "_"]
+    pieces += [KEY, "AKIA", "0123456789abcdef", "0123456789abcdef" * 2, "q7RtY2mZx9LpW4sVb8NcK3dF", "aB3", "word", "example-value-1"]
+    rng = random.Random(5)
+    texts = [None, "", *["".join(rng.choices(pieces, k=rng.randrange(1, 25))) for _ in range(400)]]
+    rows = [(None if i % 50 == 7 else i // 2, text, None if i % 9 == 0 else "s") for i, text in enumerate(texts)]
+    expected = set()
+    for doc_id, text, _ in rows:
+        for kind_no, (pattern, group, least) in enumerate(plain):
+            for m in re.finditer(pattern, text or "", re.ASCII):
+                random_looking = all(re.search(x, m[group]) for x in ("[0-9]", "[a-z]", "[A-Z]"))
+                if len(m[group]) >= least and (kind_no < 3 or random_looking):
+                    expected.add((doc_id, kind_no, m.start(), m.end(), hashlib.sha256(m[group].encode()).hexdigest()))
+    docs = spark.createDataFrame(rows + rows[:50], "doc_id long, text string, source string")
+    found = secret_scan.secret_candidates(docs, "doc_id", "text", "source", "doc_id")
+    assert {k for _, k, *_ in expected} == {0, 1, 2, 3}
+    assert {(r.doc_id, r.kind_no, r.start, r.end, r.value_sha256) for r in found.collect()} == expected
+
+
+def test_texts_are_searched_for_secrets_in_one_place(spark):
+    found = secret_scan.secret_candidates(frame(spark, [KEY]), "doc_id", "text", "source", "doc_id")
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert ["Generate" in line for line in plan if "regexp_extract_all" in line] == [True]
+
+
 def test_maximal_segments_equal_recursive_definition():
     def recursive(scores, offset=0):
         sums = list(itertools.accumulate(scores, initial=0))
